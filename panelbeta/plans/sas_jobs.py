@@ -1 +1,57 @@
-"""SAS jobs (placeholder while being built)."""
+"""Jobs over vendor SAS exposure files: header listing, distributed scan and ingest.
+
+Each job takes the folder (or glob) holding the delivered SAS files. Decoding runs
+in Spark tasks, one per row window, so a large delivery is read by many workers at
+once; see :mod:`panelbeta.sources.sas`.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from panelbeta import spec
+from panelbeta.plans.ingest import IngestReport, land_universe
+from panelbeta.session import shared_path
+from panelbeta.sources.sas import sas_metadata, scan_sas
+
+# The delivered panel's columns and types, as the landed tables expect them.
+DELIVERED_SCHEMA = T.StructType(
+    [
+        T.StructField("security_id", T.LongType()),
+        T.StructField("asset_code", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("country_gem4", T.StringType()),
+        T.StructField("aci_us", T.DoubleType()),
+        T.StructField("aci_usmc", T.DoubleType()),
+        T.StructField("ret", T.DoubleType()),
+        T.StructField("srisk", T.DoubleType()),
+        *[T.StructField(f, T.DoubleType()) for f in spec.FACTORS],
+        T.StructField("source_file", T.StringType()),
+        T.StructField("delivered_at", T.TimestampType()),
+    ]
+)
+
+
+def sas_file_metadata(spark: SparkSession, sas_dir: str) -> DataFrame:
+    """Per SAS file: format, size, row count and column names, read from headers only."""
+    return sas_metadata(spark, sas_dir)
+
+
+def sas_panel_scan(spark: SparkSession, sas_dir: str, window_rows: int = 200_000) -> DataFrame:
+    """The delivered panel decoded from SAS files in parallel row windows, missing values as nulls."""
+    return scan_sas(spark, sas_dir, DELIVERED_SCHEMA, window_rows=window_rows)
+
+
+def run_sas_ingest(
+    spark: SparkSession, sas_dir: str, out_path: str, window_rows: int = 200_000
+) -> tuple[DataFrame, IngestReport]:
+    """Decode SAS deliveries, keep universe rows and land them as Parquet; return table and report."""
+    return land_universe(spark, sas_panel_scan(spark, sas_dir, window_rows), out_path)
+
+
+def sas_file_ingest(spark: SparkSession, sas_dir: str, out_path: str | None = None) -> DataFrame:
+    """Land the universe rows of the SAS deliveries under ``sas_dir`` and return the written table."""
+    written, _ = run_sas_ingest(spark, sas_dir, out_path or shared_path(spark, "landed_sas_panel"))
+    return written
