@@ -255,23 +255,78 @@ def _frame_to_batch(frame: pd.DataFrame, kinds: list[str], schema: T.StructType)
     return pa.RecordBatch.from_arrays(cols, schema=_arrow_schema(schema))
 
 
+# First bytes of SAS missing numerics in transport files: ``.``, ``.A``-``.Z`` and ``._``.
+_MISSING_LEAD = np.array([0x2E, *range(0x41, 0x5B), 0x5F], dtype="uint8")
+
+
+def ibm_to_double(raw: np.ndarray) -> np.ndarray:
+    """IBM hexadecimal floats (``uint8`` rows of 2-8 big-endian bytes) as IEEE doubles.
+
+    A value is ``(-1)**sign * fraction * 16**(exponent - 64)`` with a 56-bit fraction;
+    all-zero bytes are 0.0 and SAS missing values are NaN.
+    """
+    n, width = raw.shape
+    full = np.zeros((n, 8), dtype="uint8")
+    full[:, :width] = raw
+    word = full.view(">u8").reshape(n).astype("uint64")
+    sign = (word >> np.uint64(63)).astype(bool)
+    exponent = ((word >> np.uint64(56)) & np.uint64(0x7F)).astype("int64")
+    fraction = (word & np.uint64(0x00FFFFFFFFFFFFFF)).astype("float64")
+    value = np.ldexp(fraction, (4 * (exponent - 64) - 56).astype("int32"))
+    value = np.where(sign, -value, value)
+    missing = np.isin(full[:, 0], _MISSING_LEAD) & ~full[:, 1:].any(axis=1)
+    value[missing] = np.nan
+    return value
+
+
+def _xport_layout(reader) -> list[tuple[str, str, int, int]]:
+    """Per column: name, kind, byte position in the record and byte width."""
+    names, kinds = _xport_columns(reader)
+    return [
+        (name, kind, int(field["npos"]), int(field["field_length"]))
+        for name, kind, field in zip(names, kinds, reader.fields)
+    ]
+
+
+def _decode_records(records: np.ndarray, layout, encoding: str) -> tuple[pd.DataFrame, list[str]]:
+    cols, kinds = {}, []
+    for name, kind, pos, width in layout:
+        block = records[:, pos : pos + width]
+        if kind == "string":
+            raw = np.ascontiguousarray(block).view(f"S{width}").reshape(len(records))
+            cols[name] = pd.Series([v.rstrip(b" \x00").decode(encoding, "replace") for v in raw], dtype=object)
+        else:
+            cols[name] = ibm_to_double(block)
+        kinds.append(kind)
+    return pd.DataFrame(cols), kinds
+
+
 def read_window(path: str, fmt: str, row_offset: int, row_limit: int, chunk_rows: int, encoding: str):
-    """Yield ``(frame, kinds)`` chunks of rows ``[row_offset, row_offset + row_limit)`` of one file."""
+    """Yield ``(frame, kinds)`` chunks of rows ``[row_offset, row_offset + row_limit)`` of one file.
+
+    Transport records have a fixed width, so a window seeks to its first record and
+    decodes its rows straight from the bytes.
+    """
     local = _local(path)
     if fmt == XPORT:
         reader = pd.read_sas(local, format="xport", iterator=True, encoding=encoding)
         try:
-            names, kinds = _xport_columns(reader)
-            reader.filepath_or_buffer.seek(reader.record_start + row_offset * reader.record_length)
+            layout = _xport_layout(reader)
+            start, width = reader.record_start, reader.record_length
+        finally:
+            reader.close()
+        with open(local, "rb") as fh:
+            fh.seek(start + row_offset * width)
             left = row_limit
             while left > 0:
                 n = min(chunk_rows, left)
-                frame = reader.read(n)
-                frame.columns = names
-                left -= n
-                yield frame, kinds
-        finally:
-            reader.close()
+                buf = fh.read(n * width)
+                got = len(buf) // width
+                if got == 0:
+                    break
+                records = np.frombuffer(buf[: got * width], dtype="uint8").reshape(got, width)
+                left -= got
+                yield _decode_records(records, layout, encoding)
     else:
         reader = pd.read_sas(local, format="sas7bdat", chunksize=chunk_rows, encoding=encoding)
         try:

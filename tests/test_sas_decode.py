@@ -1,0 +1,34 @@
+"""Decoding of transport-file numbers: IBM hexadecimal floats and SAS missing values."""
+
+import numpy as np
+
+from panelbeta.sources.sas import ibm_to_double
+
+
+def _rows(*hexes: str, width: int = 8) -> np.ndarray:
+    return np.array([list(bytes.fromhex(h))[:width] for h in hexes], dtype="uint8")
+
+
+def test_known_ibm_values():
+    got = ibm_to_double(
+        _rows(
+            "4110000000000000",  # 1.0
+            "C276A00000000000",  # -118.625
+            "0000000000000000",  # zero
+            "4019999999999999",  # 0.1, truncated by the format
+            "4220000000000000",  # 32.0
+        )
+    )
+    np.testing.assert_allclose(got, [1.0, -118.625, 0.0, 0.1, 32.0], rtol=1e-15)
+    assert got[2] == 0.0
+
+
+def test_missing_values_are_nan():
+    got = ibm_to_double(_rows("2E00000000000000", "4000000000000000", "5A00000000000000", "5F00000000000000"))
+    assert np.isnan(got[0]) and np.isnan(got[2]) and np.isnan(got[3])
+    assert got[1] == 0.0  # exponent only, zero fraction: a true zero
+
+
+def test_short_numeric_fields_pad_with_zero_bytes():
+    got = ibm_to_double(_rows("4110000000000000", "C276A00000000000", width=3))
+    np.testing.assert_allclose(got, [1.0, -118.625])
