@@ -32,6 +32,8 @@ def write_table(
     out = df
     if sort_by:
         out = out.orderBy(*[F.col(c).asc_nulls_first() for c in sort_by])
+    if partition_by and not sort_by:
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -41,10 +43,14 @@ def write_table(
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions of ``path`` present in ``df`` (dynamic partition overwrite).
 
-    Running it again with the same input leaves the table unchanged.
+    Rows are first rebalanced on the partition columns, so each partition value is
+    written by few tasks (few files) instead of by every task; adaptive execution
+    splits a very large partition value over several tasks and packs small ones
+    together. Running it again with the same input leaves the table unchanged.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
