@@ -63,7 +63,7 @@ def factor_summary(
     """
     stats = (
         betas_long.select("factor", "beta")
-        .join(F.broadcast(factors.select("factor")), "factor")
+        .join(factors.select("factor"), "factor")
         .groupBy("factor")
         .agg(
             F.avg("beta").alias("_m"),
