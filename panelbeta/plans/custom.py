@@ -88,8 +88,8 @@ def style_slopes(styles: Sequence[str] = spec.STYLE_FACTORS[1:]) -> GroupFunctio
         yield pa.RecordBatch.from_pydict(
             {
                 "date": pa.array([date] * len(names), type=pa.date32()),
-                "factor": names,
-                "beta": [None if np.isnan(b) else float(b) for b in beta],
+                "factor": pa.array(names, type=pa.string()),
+                "beta": pa.array(beta, type=pa.float64(), mask=np.isnan(beta)),
                 "n_obs": pa.array([n] * len(names), type=pa.int64()),
             }
         )
