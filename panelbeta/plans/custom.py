@@ -2,8 +2,9 @@
 
 ``apply_per_group`` hands each group's rows to a caller function as a stream of
 Arrow record batches, so the function can fold a large month batch by batch
-instead of holding it whole. The group still runs in one task; estimators whose
-partial results merge should use ``operators.regression.fit_state`` instead.
+instead of holding it whole, but the group still runs in one task. Estimators whose
+partial results merge should run through ``operators.grouped.fold_groups``, which
+never gathers a group in one task; ``StyleSlopes`` is such an estimator.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from panelbeta import spec
+from panelbeta.operators.grouped import fold_groups
 from panelbeta.operators.panel import regression_sample
 from panelbeta.sources import read_panel
 
@@ -43,62 +45,101 @@ STYLE_SLOPES_SCHEMA = T.StructType(
 )
 
 
-def style_slopes(styles: Sequence[str] = spec.STYLE_FACTORS[1:]) -> GroupFunction:
-    """An example estimator: per month, the weighted slope of ret on each style alone, with intercept.
+class StyleSlopes:
+    """Per group, the weighted slope of ``ret`` on each style alone, with intercept.
 
-    It folds sufficient statistics batch by batch, so memory stays constant however
-    large the month is.
+    A state is ``[n, sum w, mean y, mean x (k), sum w (x - mean x)^2 (k),
+    sum w (x - mean x)(y - mean y) (k)]`` with weighted means. Two states merge by
+    the pairwise update of means and co-moments, which stays accurate where raw
+    power sums would cancel. A style that is constant in a month has no slope.
     """
-    names = list(styles)
+
+    def __init__(self, styles: Sequence[str] = spec.STYLE_FACTORS[1:], target: str = "ret", weight: str = spec.WEIGHT):
+        self.styles = list(styles)
+        self.k = len(self.styles)
+        self.target = target
+        self.weight = weight
+
+    @property
+    def columns(self) -> list[str]:
+        return [self.weight, self.target, *self.styles]
+
+    def update(self, rows: pa.RecordBatch) -> np.ndarray:
+        w = rows.column(self.weight).to_numpy(zero_copy_only=False).astype(np.float64)
+        y = rows.column(self.target).to_numpy(zero_copy_only=False).astype(np.float64)
+        x = np.column_stack([rows.column(c).to_numpy(zero_copy_only=False) for c in self.styles]).astype(np.float64)
+        sw = float(w.sum())
+        zeros = np.zeros(self.k)
+        if sw <= 0:
+            return np.concatenate([[len(y), 0.0, 0.0], zeros, zeros, zeros])
+        my = float(w @ y) / sw
+        mx = (w @ x) / sw
+        xc = x - mx
+        return np.concatenate([[len(y), sw, my], mx, w @ (xc * xc), (w * (y - my)) @ xc])
+
+    def merge(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        k = self.k
+        if a[1] <= 0 or b[1] <= 0:
+            out = (b if a[1] <= 0 else a).copy()
+            out[0] = a[0] + b[0]
+            return out
+        sw = a[1] + b[1]
+        dy = b[2] - a[2]
+        dx = b[3 : 3 + k] - a[3 : 3 + k]
+        c = a[1] * b[1] / sw
+        return np.concatenate(
+            [
+                [a[0] + b[0], sw, a[2] + dy * b[1] / sw],
+                a[3 : 3 + k] + dx * b[1] / sw,
+                a[3 + k : 3 + 2 * k] + b[3 + k : 3 + 2 * k] + dx * dx * c,
+                a[3 + 2 * k :] + b[3 + 2 * k :] + dx * dy * c,
+            ]
+        )
+
+    def finish(self, key: dict, state: np.ndarray) -> pa.RecordBatch:
+        k = self.k
+        n, sw = int(state[0]), state[1]
+        mx, var, cov = state[3 : 3 + k], state[3 + k : 3 + 2 * k], state[3 + 2 * k :]
+        # Rounding leaves a constant style a variance of order (1e-16 * mean)^2; treat that as zero.
+        varies = (sw > 0) & (var > sw * (1e-12 * mx) ** 2)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            beta = np.where(varies, cov / var, np.nan)
+        return pa.RecordBatch.from_pydict(
+            {
+                "date": pa.array([key["date"]] * k, type=pa.date32()),
+                "factor": pa.array(self.styles, type=pa.string()),
+                "beta": pa.array(beta, type=pa.float64(), mask=np.isnan(beta)),
+                "n_obs": pa.array([n] * k, type=pa.int64()),
+            }
+        )
+
+
+def style_slopes(styles: Sequence[str] = spec.STYLE_FACTORS[1:]) -> GroupFunction:
+    """``StyleSlopes`` as a whole-group function: folds the month batch by batch in one task."""
+    est = StyleSlopes(styles)
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = None
         date = None
-        n = 0
-        sw = swy = 0.0
-        sx = np.zeros(len(names))
-        sxx = np.zeros(len(names))
-        sxy = np.zeros(len(names))
-        # Weighted means are shifted by the first batch's means to keep the sums well conditioned.
-        shift_x = shift_y = None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            if shift_x is None:
+            if state is None:
                 date = batch.column("date")[0].as_py()
-            w = batch.column(spec.WEIGHT).to_numpy(zero_copy_only=False)
-            y = batch.column("ret").to_numpy(zero_copy_only=False)
-            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in names])
-            if shift_x is None:
-                shift_x = np.average(x, axis=0, weights=w) if w.sum() else x.mean(axis=0)
-                shift_y = float(np.average(y, weights=w)) if w.sum() else float(y.mean())
-            xc = x - shift_x
-            yc = y - shift_y
-            n += len(y)
-            sw += float(w.sum())
-            swy += float(w @ yc)
-            sx += w @ xc
-            sxx += w @ (xc * xc)
-            sxy += (w * yc) @ xc
-        if n == 0:
-            return
-        var = sxx - sx * sx / sw
-        cov = sxy - sx * swy / sw
-        with np.errstate(divide="ignore", invalid="ignore"):
-            beta = np.where(var > 0, cov / var, np.nan)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "date": pa.array([date] * len(names), type=pa.date32()),
-                "factor": pa.array(names, type=pa.string()),
-                "beta": pa.array(beta, type=pa.float64(), mask=np.isnan(beta)),
-                "n_obs": pa.array([n] * len(names), type=pa.int64()),
-            }
-        )
+            s = est.update(batch.select(est.columns))
+            state = s if state is None else est.merge(state, s)
+        if state is not None:
+            yield est.finish({"date": date}, state)
 
     return estimate
 
 
 def grouped_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run a per-month custom estimator (single-style weighted slopes) over the regression sample."""
+    """Run a per-month custom estimator (single-style weighted slopes) over the regression sample.
+
+    The estimator merges, so each month is folded in every input task and the
+    partial states are merged: no month is ever gathered into one task.
+    """
     sample = regression_sample(read_panel(spark, tables_dir))
-    cols = ["date", "ret", spec.WEIGHT, *spec.STYLE_FACTORS[1:]]
-    return apply_per_group(sample.select(*cols), ["date"], style_slopes(), STYLE_SLOPES_SCHEMA)
+    est = StyleSlopes()
+    return fold_groups(sample, ["date"], est.columns, est, STYLE_SLOPES_SCHEMA)

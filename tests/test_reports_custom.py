@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelbeta import spec
 from panelbeta.operators import analytics
+from panelbeta.operators.grouped import fold_groups
 from panelbeta.plans import custom
 
 MONTHS = [datetime.date(2020, m, 28) for m in range(1, 13)]
@@ -64,9 +65,17 @@ def test_per_month_estimator_matches_numpy(spark):
             rows.append((d, float(0.01 + x @ [0.02, -0.01, 0.03] + rng.normal(0, 0.01)), float(rng.uniform(1, 4)), *map(float, x)))
     schema = "date date, ret double, regwt double, " + ", ".join(f"{s} double" for s in styles)
     df = spark.createDataFrame(rows, schema).repartition(4)
-    out = custom.apply_per_group(df, ["date"], custom.style_slopes(styles), custom.STYLE_SLOPES_SCHEMA).toPandas()
+    whole = custom.apply_per_group(df, ["date"], custom.style_slopes(styles), custom.STYLE_SLOPES_SCHEMA)
+    est = custom.StyleSlopes(styles)
+    # Many small input tasks and a fan-in of 2 so every month's states go through both merge levels.
+    split = fold_groups(df.repartition(7), ["date"], est.columns, est, custom.STYLE_SLOPES_SCHEMA, fan_in=2)
     pdf = pd.DataFrame(rows, columns=["date", "ret", "regwt", *styles])
-    assert len(out) == 3 * len(styles)
+    for out in (whole.toPandas(), split.toPandas()):
+        _check_slopes(out, pdf, styles)
+
+
+def _check_slopes(out, pdf, styles):
+    assert len(out) == pdf["date"].nunique() * len(styles)
     for _, r in out.iterrows():
         g = pdf[pdf["date"] == r["date"]]
         assert r["n_obs"] == len(g)
@@ -86,3 +95,42 @@ def test_grouped_map_job_covers_every_month(spark, small_dir):
     )
     assert out.select("date").distinct().count() <= sample_months.select("date").distinct().count()
     assert out.groupBy("date").count().where(F.col("count") != len(spec.STYLE_FACTORS) - 1).count() == 0
+
+
+def test_fold_groups_keeps_null_keys_and_hot_groups(spark):
+    # Defined here so Spark pickles it by value for the Python workers.
+    class _CountSum:
+        """A minimal mergeable estimator: row count and sum of ``v`` per group."""
+
+        def update(self, rows):
+            v = rows.column("v").to_numpy(zero_copy_only=False)
+            return np.array([len(v), np.nansum(v)])
+
+        def merge(self, a, b):
+            return a + b
+
+        def finish(self, key, state):
+            import pyarrow as pa
+
+            return pa.RecordBatch.from_pydict(
+                {
+                    "g": pa.array([key["g"]], type=pa.string()),
+                    "h": pa.array([key["h"]], type=pa.int64()),
+                    "n": pa.array([int(state[0])], type=pa.int64()),
+                    "s": pa.array([state[1]], type=pa.float64()),
+                }
+            )
+
+    rng = np.random.default_rng(5)
+    rows = [("hot", 1, float(v)) for v in rng.normal(size=3000)]
+    rows += [("cold", 2, 1.0), ("cold", 2, None), (None, 1, 2.5), (None, 1, 2.5), ("hot", None, 4.0)]
+    df = spark.createDataFrame(rows, "g string, h long, v double").repartition(9)
+    out = fold_groups(df, ["g", "h"], ["v"], _CountSum(), "g string, h long, n long, s double", fan_in=3).toPandas()
+    pdf = pd.DataFrame(rows, columns=["g", "h", "v"])
+    expected = pdf.groupby(["g", "h"], dropna=False).agg(n=("v", "size"), s=("v", "sum")).reset_index()
+    got = {(r.g, None if pd.isna(r.h) else int(r.h)): (r.n, r.s) for r in out.itertuples()}
+    want = {(r.g if isinstance(r.g, str) else None, None if pd.isna(r.h) else int(r.h)): (r.n, r.s) for r in expected.itertuples()}
+    assert got.keys() == want.keys()
+    for key, (n, total) in want.items():
+        assert got[key][0] == n
+        assert math.isclose(got[key][1], total, rel_tol=1e-9, abs_tol=1e-9)
