@@ -4,8 +4,8 @@ An estimator reduces a slice of one group's rows to a fixed-length state vector,
 merges two states, and turns a group's final state into output rows. Each input
 task folds its own rows per group (a map-side combine: only states are shuffled),
 then states meet in two merge levels: first spread over ``fan_in`` tasks per group
-by the producing task's id, then one task per group that sees at most ``fan_in``
-states. A month holding a third of all rows therefore costs no more than any
+by the producing task's id (skipped when there are at most ``fan_in`` input tasks),
+then one task per group that sees at most ``fan_in`` states. A month holding a third of all rows therefore costs no more than any
 other month in every task.
 
 Functions that need a group's rows all at once belong in
@@ -129,6 +129,8 @@ def fold_groups(
     )
     merge = partial(_merge_task, key_names=key_names, estimator=estimator)
     key_cols = [F.col(a) for a in key_names]
-    states = states.repartition(*key_cols, F.pmod(F.col(_PART), F.lit(fan_in))).mapInArrow(merge, state_schema)
+    # With at most ``fan_in`` input tasks a group already has at most ``fan_in`` states.
+    if inp.rdd.getNumPartitions() > fan_in:
+        states = states.repartition(*key_cols, F.pmod(F.col(_PART), F.lit(fan_in))).mapInArrow(merge, state_schema)
     finish = partial(_merge_finish_task, key_names=key_names, keys=list(keys), estimator=estimator)
     return states.repartition(*key_cols).mapInArrow(finish, schema)

@@ -155,8 +155,10 @@ def fit_state(
     # producing task's id, so a key present in every input task is still merged in
     # parallel. Level 2: all (at most ``fan_in`` per key) states of a key meet in one
     # task. Merges stream batch by batch, so memory stays bounded either way.
-    salted = states.repartition(*[F.col(k) for k in key_names], F.pmod(F.col(ls.PART), F.lit(fan_in)))
-    states = salted.mapInArrow(merge, schema)
+    # With at most ``fan_in`` input tasks a key already has at most ``fan_in`` states.
+    if inp.rdd.getNumPartitions() > fan_in:
+        salted = states.repartition(*[F.col(k) for k in key_names], F.pmod(F.col(ls.PART), F.lit(fan_in)))
+        states = salted.mapInArrow(merge, schema)
     states = states.repartition(*[F.col(k) for k in key_names]).mapInArrow(merge, schema)
     out = states.select(
         *[F.col(a).alias(k) for a, k in zip(key_names, keys)],
