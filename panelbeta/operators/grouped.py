@@ -5,8 +5,8 @@ merges two states, and turns a group's final state into output rows. Each input
 task folds its own rows per group (a map-side combine: only states are shuffled),
 then states meet in two merge levels: first spread over ``fan_in`` tasks per group
 by the producing task's id (skipped when there are at most ``fan_in`` input tasks),
-then one task per group that sees at most ``fan_in`` states. A month holding a third of all rows therefore costs no more than any
-other month in every task.
+then one task per group that sees at most ``fan_in`` states. A month holding a
+third of all rows therefore costs no more than any other month in every task.
 
 Functions that need a group's rows all at once belong in
 ``plans.custom.apply_per_group`` instead.
