@@ -221,16 +221,16 @@ def repeated_ranges(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     return merged.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("ranges"))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 50, carried: tuple[str, ...] = ()) -> DataFrame:
     """Cut repeated passages out of every document, keeping their first occurrence.
 
-    Returns one row per input row: ``doc_id``, ``kept`` (the remaining bytes, in order; empty
+    Returns one row per input row: ``doc_id``, the ``carried`` columns, ``kept`` (the remaining bytes, in order; empty
     for a null text), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs). See
     ``repeated_ranges`` for what is removed and how odd rows are treated.
     """
     ranges = cut_lineage(repeated_ranges(docs, min_bytes))
     size = ranges.agg(F.sum(F.size("ranges") * 24 + 32)).first()[0] or 0
-    marked = docs.select("doc_id", "text").join(F.broadcast(ranges) if size <= BROADCAST_BYTES else ranges, "doc_id", "left")
+    marked = docs.select("doc_id", F.struct("doc_id", *carried).alias("row"), "text").join(F.broadcast(ranges) if size <= BROADCAST_BYTES else ranges, "doc_id", "left").drop("doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,8 +247,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
             kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
+                ["row", "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return marked.mapInArrow(run, f"doc_id {kind}, kept binary, n_bytes long, n_removed long, n_spans long")
+    schema = marked.select("row").schema.add("kept", "binary")
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        schema = schema.add(name, "long")
+    return marked.mapInArrow(run, schema).select("row.*", "kept", "n_bytes", "n_removed", "n_spans")
