@@ -117,7 +117,7 @@ def read_page(page: str) -> tuple[list[Block], Counter]:
             tags[_token(path, f"<{name}>")] += 1
     if not raw:
         pending.append(page[at:])
-        flush()
+    flush()
     return blocks, tags
 
 
