@@ -3,7 +3,8 @@
 Sorting all suffixes only as deep as the threshold puts equal windows of that length next
 to each other. The passes go from coarse to fine digits and drop what stands alone early:
 
-1. Every window is represented by the lowest-hashed n-gram inside it. Its hash is the most
+1. Whole copies of an earlier document are settled by a digest. In the other texts, every
+   window is represented by the lowest-hashed n-gram inside it. Its hash is the most
    significant digit; digits that occur once in the corpus end here. The survivors are kept
    in a bit table of fixed size, so what tasks receive does not grow with the corpus. When
    the table fills up it lets more through, which costs work but changes no result.
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelbeta.llm.bytescan import Piece, Runs, mixed, pieces, window_hashes, window_runs
+from panelbeta.llm.sizes import broadcast_if_small, without_documents
 from panelbeta.session import cut_lineage
 
 # Bits of the table of repeated digits: 2**28 bits are 32 MB.
@@ -37,15 +39,21 @@ BROADCAST_BYTES = 32 << 20
 
 
 def _gram(width: int) -> int:
-    return max(1, width // 3)
+    """Bytes of the n-gram that stands for a window: long enough to seldom repeat by chance."""
+    return max(1, width // 2)
 
 
 def _buckets(docs: DataFrame) -> int:
-    """A power of two with a few buckets for each shuffle partition."""
+    """A power of two with a few buckets for each shuffle partition, for digits of a few bytes."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return 1 << min(16, max(6, (2 * partitions - 1).bit_length()))
 
 
+def _string_buckets(docs: DataFrame) -> int:
+    """Buckets for whole strings, which take far more memory than their digits."""
+    return min(1 << 16, 8 * _buckets(docs))
+
+
 def _grouped(bucket: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     """An order that sorts rows by bucket, and (bucket, from, to) for each bucket with rows."""
     order = np.argsort(bucket, kind="stable")
@@ -60,7 +68,14 @@ def _repeated_digits(docs: DataFrame, width: int) -> np.ndarray:
 
     def digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [window_runs(p, width, _gram(width)).anchor for p in pieces(batch.column(1), width - 1)]
+            found = []
+            for piece in pieces(batch.column(1), width - 1):
+                runs = window_runs(piece, width, _gram(width))
+                # A digit counts once for a document, however often its text repeats itself.
+                order = np.argsort(runs.anchor, kind="stable")
+                anchor, row = runs.anchor[order], piece.row[runs.part[order]]
+                again = (anchor[1:] == anchor[:-1]) & (row[1:] == row[:-1])
+                found.append(anchor[np.append(True, ~again)[: len(anchor)]])
             if not found:
                 continue
             anchors = np.concatenate(found)
@@ -196,6 +211,14 @@ def _occurrences(docs: DataFrame, width: int, table: Broadcast) -> DataFrame:
     return docs.mapInArrow(run, "string long, doc_id long, at long")
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """Rows whose whole text also stands in an earlier document: ``doc_id`` and ``size`` in bytes."""
+    digests = docs.select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").cast("long").alias("size"))
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    repeated = cut_lineage(groups.where("copies > 1").select("digest", "first_id"))
+    return cut_lineage(digests.join(broadcast_if_small(repeated, 128), "digest").where("doc_id > first_id").select("doc_id", "size"))
+
+
 def repeated_ranges(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """Byte ranges covered by a string of ``min_bytes`` that also starts in an earlier document.
 
@@ -208,9 +231,12 @@ def repeated_ranges(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         raise ValueError("min_bytes must be at least 2")
     spark = docs.sparkSession
     narrow = docs.where("doc_id is not null and text is not null")
-    narrow = narrow.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
+    everything = narrow.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
+    # A later copy is covered from end to end and shows nothing that its first copy doesn't.
+    copies = _later_copies(everything)
+    narrow = without_documents(everything, copies)
     table = spark.sparkContext.broadcast(_repeated_digits(narrow, min_bytes))
-    earliest = _earliest(_strings(narrow, min_bytes, table, _buckets(docs)), min_bytes)
+    earliest = _earliest(_strings(narrow, min_bytes, table, _string_buckets(docs)), min_bytes)
     hits = _occurrences(narrow, min_bytes, table).join(earliest, "string").where("lowest < doc_id")
     spans = hits.select("doc_id", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + min_bytes).alias("end"))
     before = Window.partitionBy("doc_id").orderBy("start", "end")
@@ -218,7 +244,9 @@ def repeated_ranges(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     fresh = spans.withColumn("fresh", F.when(F.col("start") <= reach, 0).otherwise(1))
     runs = fresh.withColumn("run", F.sum("fresh").over(before.rowsBetween(Window.unboundedPreceding, 0)))
     merged = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return merged.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("ranges"))
+    ranges = merged.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("ranges"))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end")))
+    return ranges.union(copies.where(F.col("size") >= min_bytes).select("doc_id", whole.alias("ranges")))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50, carried: tuple[str, ...] = ()) -> DataFrame:
