@@ -7,7 +7,9 @@ two passes: inside each task while tokenising, then over the tasks' totals.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,29 +34,18 @@ class WordTokenizer:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a task on each core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        special = [t for t in self.tokenizer.get_added_tokens_decoder().items() if t[1].special]
-        self.mark_id, self.mark = (special[0][0], special[0][1].content) if special else (None, None)
-
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Concatenated ids of distinct words, and the number of ids of each."""
-        ids, counts = [], []
+        ids, counts = [np.empty(0, np.uint32)], []
         for at in range(0, len(words), WORDS_PER_CALL):
-            some = words[at : at + WORDS_PER_CALL]
-            if self.mark is None or any(self.mark in w for w in some):
-                each = [self._encode(w) for w in some]
-                ids.append(np.array([i for x in each for i in x], np.uint32))
-                counts.append(np.array([len(x) for x in each]))
-                continue
-            # A special token between the words shows where each one ends.
-            joined = np.array(self._encode(f" {self.mark} ".join([*some, ""])), np.uint32)
-            marks = np.flatnonzero(joined == self.mark_id)
-            counts.append(np.diff(marks, prepend=-1) - 1)
-            ids.append(np.delete(joined, marks))
-        return np.concatenate(ids), np.concatenate(counts)
+            each = [e.ids for e in self.tokenizer.encode_batch_fast(words[at : at + WORDS_PER_CALL], add_special_tokens=False)]
+            counts += map(len, each)
+            ids.append(np.fromiter(chain.from_iterable(each), np.uint32))
+        return np.concatenate(ids), np.array(counts, np.int64)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; a null text has none."""
