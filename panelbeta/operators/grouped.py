@@ -4,8 +4,7 @@ An estimator reduces a slice of one group's rows to a fixed-length state vector,
 merges two states, and turns a group's final state into output rows. Each input
 task folds its own rows per group (a map-side combine: only states are shuffled),
 then states meet in two merge levels: first spread over ``fan_in`` tasks per group
-by the producing task's id (skipped when there are at most ``fan_in`` input tasks),
-then one task per group that sees at most ``fan_in`` states. A month holding a
+by the producing task's id, then one task per group that sees at most ``fan_in`` states. A month holding a
 third of all rows therefore costs no more than any other month in every task.
 
 Functions that need a group's rows all at once belong in
@@ -25,6 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Groups whose states an input task holds before it passes them on.
+MAX_OPEN_GROUPS = 4096
+
 _PART = "_part"
 _STATE = "_state"
 
@@ -75,11 +77,16 @@ def _partial_task(batches, *, key_names, value_names, estimator):
         for key, rows in _split_by_key(batch, key_names):
             s = estimator.update(rows.select(list(value_names)))
             states[key] = s if key not in states else estimator.merge(states[key], s)
+        # A group may leave a task in several states; the merge levels join them.
+        if len(states) > MAX_OPEN_GROUPS:
+            yield _states_batch(states, key_names, key_types, part)
+            states = {}
     if states:
         yield _states_batch(states, key_names, key_types, part)
 
 
 def _merge_task(batches, *, key_names, estimator):
+    """One state per group, from states sorted by group; only the last group of a batch stays open."""
     ctx = TaskContext.get()
     part = ctx.partitionId() if ctx is not None else 0
     states: dict = {}
@@ -94,6 +101,10 @@ def _merge_task(batches, *, key_names, estimator):
             key = tuple(col[j] for col in keys)
             s = np.asarray(vec, dtype=np.float64)
             states[key] = s if key not in states else estimator.merge(states[key], s)
+        last = {key: states.pop(key)}
+        if states:
+            yield _states_batch(states, key_names, key_types, part)
+        states = last
     if states:
         yield _states_batch(states, key_names, key_types, part)
 
@@ -128,9 +139,7 @@ def fold_groups(
         partial(_partial_task, key_names=key_names, value_names=list(values), estimator=estimator), state_schema
     )
     merge = partial(_merge_task, key_names=key_names, estimator=estimator)
-    key_cols = [F.col(a) for a in key_names]
-    # With at most ``fan_in`` input tasks a group already has at most ``fan_in`` states.
-    if inp.rdd.getNumPartitions() > fan_in:
-        states = states.repartition(*key_cols, F.pmod(F.col(_PART), F.lit(fan_in))).mapInArrow(merge, state_schema)
+    salted = states.repartition(*key_names, F.pmod(F.col(_PART), F.lit(fan_in)))
+    states = salted.sortWithinPartitions(*key_names).mapInArrow(merge, state_schema)
     finish = partial(_merge_finish_task, key_names=key_names, keys=list(keys), estimator=estimator)
-    return states.repartition(*key_cols).mapInArrow(finish, schema)
+    return states.repartition(*key_names).sortWithinPartitions(*key_names).mapInArrow(finish, schema)

@@ -234,17 +234,15 @@ def merge_states(
     p: int,
     part: int,
     flush_rows: int = 2048,
-    max_open_bytes: int = 256 << 20,
 ) -> Iterator[pa.RecordBatch]:
-    """Merge the states of a task's partition into one state per key (streamed, bounded memory).
+    """Merge a partition's states, sorted by key, into exactly one state per key.
 
-    After the states are hash-partitioned by key, every state of a key is in one
-    partition, so this yields exactly one merged state per key.
+    A key is finished when a batch ends with another key, so only the keys of one batch
+    and one unfinished state are ever held.
     """
     k = p + 2
     accs: dict[tuple, Accumulator] = {}
     key_types: list[pa.DataType] | None = None
-    open_bytes = 0
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -256,13 +254,12 @@ def merge_states(
             acc = accs.get(key)
             if acc is None:
                 acc = accs[key] = Accumulator(p, flush_rows)
-            before = acc.nbytes()
             acc.add_state(*state)
-            open_bytes += acc.nbytes() - before
-        if open_bytes > max_open_bytes:
-            yield _state_batch(list(accs.items()), key_names, key_types, part)
-            accs.clear()
-            open_bytes = 0
+        unfinished = keys[codes[-1]]
+        finished = [(key, acc) for key, acc in accs.items() if key != unfinished]
+        if finished:
+            yield _state_batch(finished, key_names, key_types, part)
+            accs = {unfinished: accs[unfinished]}
     if accs and key_types is not None:
         yield _state_batch(list(accs.items()), key_names, key_types, part)
 

@@ -77,12 +77,10 @@ def _partial_task(batches, *, key_names, x_names, flush_rows, max_open_bytes):
     )
 
 
-def _merge_task(batches, *, key_names, p, flush_rows, max_open_bytes):
+def _merge_task(batches, *, key_names, p, flush_rows):
     ctx = TaskContext.get()
     part = ctx.partitionId() if ctx is not None else 0
-    yield from ls.merge_states(
-        batches, key_names=key_names, p=p, part=part, flush_rows=flush_rows, max_open_bytes=max_open_bytes
-    )
+    yield from ls.merge_states(batches, key_names=key_names, p=p, part=part, flush_rows=flush_rows)
 
 
 class FitState:
@@ -148,18 +146,14 @@ def fit_state(
         ),
         schema,
     )
-    merge = partial(
-        _merge_task, key_names=key_names, p=p, flush_rows=flush_rows, max_open_bytes=max_open_bytes
-    )
+    merge = partial(_merge_task, key_names=key_names, p=p, flush_rows=flush_rows)
     # Level 1: a key's partial states are spread over ``fan_in`` merge tasks by the
     # producing task's id, so a key present in every input task is still merged in
     # parallel. Level 2: all (at most ``fan_in`` per key) states of a key meet in one
-    # task. Merges stream batch by batch, so memory stays bounded either way.
-    # With at most ``fan_in`` input tasks a key already has at most ``fan_in`` states.
-    if inp.rdd.getNumPartitions() > fan_in:
-        salted = states.repartition(*[F.col(k) for k in key_names], F.pmod(F.col(ls.PART), F.lit(fan_in)))
-        states = salted.mapInArrow(merge, schema)
-    states = states.repartition(*[F.col(k) for k in key_names]).mapInArrow(merge, schema)
+    # task. States arrive sorted by key, so a merge holds one unfinished key at a time.
+    salted = states.repartition(*key_names, F.pmod(F.col(ls.PART), F.lit(fan_in)))
+    states = salted.sortWithinPartitions(*key_names).mapInArrow(merge, schema)
+    states = states.repartition(*key_names).sortWithinPartitions(*key_names).mapInArrow(merge, schema)
     out = states.select(
         *[F.col(a).alias(k) for a, k in zip(key_names, keys)],
         *[f.name for f in _STATE_SPARK_FIELDS if f.name != ls.PART],
