@@ -34,6 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelbeta.session import cut_lineage
+
 XPORT = "xport"
 SAS7BDAT = "sas7bdat"
 _SUFFIXES = {".xpt": XPORT, ".xport": XPORT, ".sas7bdat": SAS7BDAT}
@@ -201,7 +203,7 @@ WINDOW_SCHEMA = T.StructType(
 
 
 def row_windows(metadata: DataFrame, window_rows: int) -> DataFrame:
-    """Row windows ``(path, format, row_offset, row_limit)`` covering every readable file.
+    """Row windows ``(path, format, row_offset, row_limit)`` covering every readable file in ``metadata``.
 
     Transport files are cut every ``window_rows`` rows; a native data set is one window.
     """
@@ -322,8 +324,8 @@ def read_window(path: str, fmt: str, row_offset: int, row_limit: int, chunk_rows
                 n = min(chunk_rows, left)
                 buf = fh.read(n * width)
                 got = len(buf) // width
-                if got == 0:
-                    break
+                if got < n:
+                    raise OSError(f"{path} ends {left - got} rows before the count in its header")
                 records = np.frombuffer(buf[: got * width], dtype="uint8").reshape(got, width)
                 left -= got
                 yield _decode_records(records, layout, encoding)
@@ -373,11 +375,16 @@ def scan_sas(
 
     ``schema`` names the columns to return and their types (columns a file lacks are
     null); by default it is taken from the first file's header. With ``with_file``
-    the scan adds ``sas_file``, the path each row came from.
+    the scan adds ``sas_file``, the path each row came from. A file that can't be read
+    stops the scan before any row is returned.
     """
     from functools import partial
 
-    metadata = sas_metadata(spark, path)
+    metadata = cut_lineage(sas_metadata(spark, path))
+    damaged = metadata.where(F.col("error").isNotNull())
+    first_damaged = damaged.orderBy("path").select("path", "error").first()
+    if first_damaged is not None:
+        raise OSError(f"{damaged.count()} unreadable SAS files, first {first_damaged.path}: {first_damaged.error}")
     windows = row_windows(metadata, window_rows)
     if schema is None:
         first = metadata.where(F.col("error").isNull()).orderBy("path").select("columns", "column_types").first()
