@@ -57,7 +57,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -85,7 +85,7 @@ def upsert_by_key(
     if partition_by not in keys:
         raise ValueError("the partition column must be part of the key")
     schema = updates.schema
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         overwrite_partitions(updates, path, [partition_by])
         return
     stored = read_partitioned(spark, path, schema)

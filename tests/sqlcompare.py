@@ -19,11 +19,11 @@ def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _value(v, digits):
-    if v is None or v is pd.NaT or v is np.ma.masked:
+    if v is None or v is pd.NaT or v is pd.NA or v is np.ma.masked:
         return None
     if isinstance(v, (float, np.floating)):
         v = float(v)
-        return None if math.isnan(v) else round(v, digits) + 0.0
+        return "NaN" if math.isnan(v) else round(v, digits) + 0.0
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_value(x, digits) for x in v)
     if isinstance(v, pd.Timestamp):
@@ -75,8 +75,8 @@ def _drop_keys(pdf: pd.DataFrame, keys: set) -> pd.DataFrame:
 
 
 def assert_same(spark_df, con, sql: str, digits: int = 9, skip_keys: set | None = None) -> None:
-    got = spark_df.toPandas()
-    ref = con.sql(sql).df()
+    # Through Arrow, which tells NaN from null in both results.
+    got, ref = (t.to_pandas(types_mapper=pd.ArrowDtype) for t in (spark_df.toArrow(), con.sql(sql).to_arrow_table()))
     assert list(got.columns) == list(ref.columns)
     if skip_keys:
         got, ref = _drop_keys(got, skip_keys), _drop_keys(ref, skip_keys)
