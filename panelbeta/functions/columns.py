@@ -83,9 +83,14 @@ def any_of(conds: Iterable[Column]) -> Column:
     return F.lit(False) if out is None else out
 
 
+def in_universe(flags: Sequence[str] = ("aci_us", "aci_usmc")) -> Column:
+    """``universe_flag`` for filters: null where it is unknown, in a form that reaches the scan."""
+    return any_of(F.col(f) == F.lit(1) for f in flags)
+
+
 def universe_flag(flags: Sequence[str] = ("aci_us", "aci_usmc")) -> Column:
     """True when any universe flag equals 1. A null flag never matches; null-safe result."""
-    return F.coalesce(any_of(F.col(f) == F.lit(1) for f in flags), F.lit(False))
+    return F.coalesce(in_universe(flags), F.lit(False))
 
 
 def inverse_variance_weight(risk: str | Column) -> Column:

@@ -21,15 +21,15 @@ from panelbeta import spec
 from panelbeta.functions.columns import (
     all_finite,
     exposures_array,
+    in_universe,
     inverse_variance_weight,
     quote,
-    universe_flag,
 )
 
 
 def universe_rows(panel: DataFrame, flags: Sequence[str] = spec.UNIVERSE_FLAGS) -> DataFrame:
     """Rows of the model universe: any flag equal to 1 (null never matches, 2 is not 1)."""
-    return panel.where(universe_flag(flags))
+    return panel.where(in_universe(flags))
 
 
 def country_condition(country: str | None = spec.DEFAULT_COUNTRY) -> Column:
@@ -64,7 +64,7 @@ def sample_condition(
     risk: str = spec.RISK,
 ) -> Column:
     """The full regression-sample predicate (universe, country, completeness)."""
-    return universe_flag() & country_condition(country) & complete_condition(factors, target, risk)
+    return in_universe() & country_condition(country) & complete_condition(factors, target, risk)
 
 
 def regression_sample(
@@ -75,11 +75,14 @@ def regression_sample(
     target: str = spec.TARGET,
     risk: str = spec.RISK,
     weight: str = spec.WEIGHT,
+    extra: Column | None = None,
 ) -> DataFrame:
-    """The regression sample with the inverse-variance weight column ``regwt`` appended."""
-    return panel.where(sample_condition(factors, country, target, risk)).withColumn(
-        weight, inverse_variance_weight(risk)
-    )
+    """The regression sample with the inverse-variance weight column ``regwt`` appended.
+
+    ``extra`` adds a caller's own condition.
+    """
+    rows = country_rows(panel, country, extra).where(sample_condition(factors, country, target, risk))
+    return rows.withColumn(weight, inverse_variance_weight(risk))
 
 
 def landed_layout(df: DataFrame, factors: Sequence[str] = spec.FACTORS, extra: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ of unpivoting the panel itself (which would multiply its rows).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,11 +178,15 @@ def duplicate_keys(panel: DataFrame, keys: Sequence[str] = spec.KEY_COLUMNS) ->
     """Keys with more than one row: row count, distinct versions, distinct deliveries, delivery span.
 
     Versions compare whole rows; grouping treats null as equal to null and NaN as
-    equal to NaN.
+    equal to NaN. Keys are counted first, so only rows of repeated keys are compared whole.
     """
     row = F.expr("struct(" + ", ".join(quote(c) for c in panel.columns) + ")")
+    named = [F.col(k).alias(f"_{k}") for k in keys]
+    repeated = panel.groupBy(*named).count().where("count > 1")
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
     return (
-        panel.groupBy(*keys)
+        panel.join(repeated, same, "left_semi")
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct(row).alias("n_versions"),
@@ -210,7 +215,7 @@ def approx_distinct_per_key(
     keys: Sequence[str] = ("date",),
     *,
     alias: str = "n_securities_approx",
-    lg_nom_entries: int = 12,
+    lg_nom_entries: int = 14,
 ) -> DataFrame:
     """Approximate distinct ``value`` count per key with a mergeable theta sketch, plus exact row count.
 

@@ -14,7 +14,7 @@ from panelbeta import spec
 from panelbeta.operators import quality as q
 from panelbeta.operators.panel import regression_sample, universe_rows
 from panelbeta.plans import sql_text as s
-from panelbeta.session import shared_path
+from panelbeta.session import job_path
 from panelbeta.sources import read_panel, read_parquet, write_table
 
 
@@ -42,7 +42,7 @@ def panel_quarantine(spark: SparkSession, tables_dir: str, out_path: str | None
 
     Valid rows stay available to the fits through ``quality.valid_rows``.
     """
-    path = out_path or shared_path(spark, "panel_quarantine")
+    path = out_path or job_path(spark, "panel_quarantine", tables_dir)
     write_table(q.quarantine(read_panel(spark, tables_dir)), path)
     return read_parquet(spark, path).select("security_id", "date", "delivered_at", "source_file", "reason")
 

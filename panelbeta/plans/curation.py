@@ -18,7 +18,7 @@ from panelbeta.operators.panel import landed_layout, regression_sample
 from panelbeta.plans import sql_text as s
 from panelbeta.plans.fits import long_betas, multivariate_solution
 from panelbeta.plans.ingest import landed_schema
-from panelbeta.session import cut_lineage, shared_path
+from panelbeta.session import cut_lineage, job_path
 from panelbeta.sources import (
     overwrite_partitions,
     read_corrections,
@@ -42,7 +42,7 @@ def panel_dedup_latest(spark: SparkSession, tables_dir: str, out_path: str | Non
     """One row per security and month, the latest delivered version; written as a date-partitioned table."""
     panel = read_panel(spark, tables_dir)
     latest = landed_layout(cur.latest_rows(panel))
-    path = out_path or shared_path(spark, "latest_panel")
+    path = out_path or job_path(spark, "latest_panel", tables_dir)
     latest = cut_lineage(latest)
     overwrite_partitions(latest, path, ["date"])
     return latest
@@ -103,7 +103,7 @@ APPLY_PANEL_CORRECTIONS_SQL = _apply_sql()
 def apply_panel_corrections(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Merge the latest applicable corrections into the latest panel and upsert it by security and month."""
     corrected = cut_lineage(landed_layout(curated_panel(spark, tables_dir)))
-    path = out_path or shared_path(spark, "corrected_panel")
+    path = out_path or job_path(spark, "corrected_panel", tables_dir)
     upsert_by_key(spark, path, corrected, ["security_id", "date"], "date")
     return corrected
 

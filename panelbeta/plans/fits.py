@@ -17,24 +17,34 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelbeta import spec
 from panelbeta.operators import regression as reg
 from panelbeta.operators.panel import regression_sample
+from panelbeta.operators.quality import require_schema
 from panelbeta.plans import sql_text as s
-from panelbeta.session import shared_path
+from panelbeta.session import job_path
 from panelbeta.sources import read_panel, read_parquet, upsert_by_key, write_table
 
 LONG_COLUMNS = ("date", "factor", "position", "n_obs", "beta")
 
 
 def load_sample(
-    spark: SparkSession, tables_dir: str, *, country: str | None = spec.DEFAULT_COUNTRY
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    country: str | None = spec.DEFAULT_COUNTRY,
+    extra: Column | None = None,
 ) -> DataFrame:
-    """The weighted regression sample of the panel stored in ``tables_dir``."""
-    return regression_sample(read_panel(spark, tables_dir), country=country)
+    """The weighted regression sample of the panel stored in ``tables_dir``.
+
+    Stops the job when the panel lacks a column that the regressions need.
+    """
+    panel = read_panel(spark, tables_dir)
+    require_schema(panel)
+    return regression_sample(panel, country=country, extra=extra)
 
 
 def multivariate_solution(
@@ -57,19 +67,31 @@ def long_betas(solved: DataFrame, keys: Sequence[str] = (spec.DATE,), factors: S
     return out.select(*keys, "factor", "position", "n_obs", "beta")
 
 
-def multivariate_betas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly 62-factor betas as long rows (date, factor, position, n_obs, beta)."""
-    return long_betas(multivariate_solution(load_sample(spark, tables_dir)))
+def multivariate_betas(
+    spark: SparkSession, tables_dir: str, *, country: str | None = spec.DEFAULT_COUNTRY, extra: Column | None = None
+) -> DataFrame:
+    """Monthly 62-factor betas as long rows (date, factor, position, n_obs, beta).
 
+    ``country`` (None for all) and the condition ``extra`` choose the rows.
+    """
+    return long_betas(multivariate_solution(load_sample(spark, tables_dir, country=country, extra=extra)))
 
-def multivariate_betas_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+
+def multivariate_betas_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_path: str | None = None,
+    *,
+    country: str | None = spec.DEFAULT_COUNTRY,
+    extra: Column | None = None,
+) -> DataFrame:
     """Fit the monthly 62-factor betas and write them as a table sorted by date, replacing earlier output.
 
     A rerun (for example after a stop) rewrites the whole table, so each date is
     stored exactly once. Returns the written table read back.
     """
-    path = out_path or shared_path(spark, "multivariate_betas")
-    write_table(multivariate_betas(spark, tables_dir), path, sort_by=["date", "position"])
+    path = out_path or job_path(spark, "multivariate_betas", tables_dir)
+    write_table(multivariate_betas(spark, tables_dir, country=country, extra=extra), path, sort_by=["date", "position"])
     return read_parquet(spark, path).select(*LONG_COLUMNS)
 
 
@@ -107,7 +129,7 @@ def multivariate_betas_with_stats_job(
     out = reg.betas_long(solved, ["date"], {"full": spec.FACTORS}, extra=["sse", "tss", "r2"]).select(
         *LONG_COLUMNS, "sse", "tss", "r2"
     )
-    path = out_path or shared_path(spark, "multivariate_betas_with_stats")
+    path = out_path or job_path(spark, "multivariate_betas_with_stats", tables_dir)
     write_table(out, path, sort_by=["date", "position"])
     return read_parquet(spark, path).select(*LONG_COLUMNS, "sse", "tss", "r2")
 
@@ -119,7 +141,7 @@ def controlled_betas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def controlled_betas_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Fit the industry-controlled style betas and write them sorted by date, replacing earlier output."""
-    path = out_path or shared_path(spark, "controlled_betas")
+    path = out_path or job_path(spark, "controlled_betas", tables_dir)
     write_table(controlled_betas(spark, tables_dir), path, sort_by=["date"])
     return read_parquet(spark, path).select("date", "n_obs", *spec.STYLE_FACTORS)
 
@@ -234,16 +256,18 @@ def betas_for_month(
     from panelbeta.session import cut_lineage
 
     rows = cut_lineage(rows)
-    path = out_path or shared_path(spark, "monthly_betas")
+    path = out_path or job_path(spark, "monthly_betas", tables_dir)
     upsert_by_key(spark, path, rows, ["date", "factor"], "date")
     return rows
 
 
 def betas_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` months of the 62-factor betas in date order (null date first), numbered 1..n."""
-    solved = multivariate_solution(load_sample(spark, tables_dir))
-    first = solved.orderBy(F.col("date").asc_nulls_first()).limit(n)
-    numbered = first.withColumn(
+    sample = load_sample(spark, tables_dir)
+    # Dates alone are read to find the months; only those are fitted.
+    dates = sample.select(F.col("date").alias("_date")).distinct().orderBy(F.col("_date").asc_nulls_first()).limit(n)
+    chosen = sample.join(F.broadcast(dates), F.col("date").eqNullSafe(F.col("_date")), "left_semi")
+    numbered = multivariate_solution(chosen).withColumn(
         "row_number", F.row_number().over(Window.orderBy(F.col("date").asc_nulls_first())).cast("int")
     )
     out = reg.betas_long(numbered, ["row_number", "date"], {"full": spec.FACTORS})

@@ -15,7 +15,7 @@ from panelbeta import spec
 from panelbeta.operators import analytics as an
 from panelbeta.operators import regression as reg
 from panelbeta.plans.fits import controlled_long, load_sample, long_betas
-from panelbeta.session import cut_lineage, shared_path
+from panelbeta.session import cut_lineage, job_path
 from panelbeta.sources import read_catalog, read_parquet, write_table
 
 
@@ -77,7 +77,7 @@ def run_factor_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     to shared storage and every output (62-factor betas, 17 controlled fits, the
     summary and both trailing series) is solved from those states.
     """
-    base = out_dir or shared_path(spark, "factor_report")
+    base = out_dir or job_path(spark, "factor_report", tables_dir)
     state = reg.fit_state(load_sample(spark, tables_dir), ["date"], spec.FACTORS).checkpoint()
     solved = cut_lineage(reg.solve(state, {"full": spec.FACTORS, **reg.controlled_models()}))
 
@@ -93,12 +93,17 @@ def run_factor_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     summary = an.factor_summary(controlled_long(solved), an.catalog_list(catalog, "summary_position"))
     names = an.catalog_names(catalog, "trailing_position")
     stored = read_parquet(spark, ctl_path)
+    trailing = {}
+    for window in (36, 12):
+        path = f"{base}/trailing_{window}"
+        write_table(an.trailing_means(stored, names, window), path, sort_by=["date"])
+        trailing[window] = read_parquet(spark, path)
     return FactorReport(
         summary=summary,
         multivariate_path=mv_path,
         controlled_path=ctl_path,
-        trailing_36=an.trailing_means(stored, names, 36),
-        trailing_12=an.trailing_means(stored, names, 12),
+        trailing_36=trailing[36],
+        trailing_12=trailing[12],
     )
 
 

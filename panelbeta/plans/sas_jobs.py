@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from panelbeta import spec
 from panelbeta.plans.ingest import IngestReport, land_universe
-from panelbeta.session import shared_path
+from panelbeta.session import job_path
 from panelbeta.sources.sas import sas_metadata, scan_sas
 
 # The delivered panel's columns and types, as the landed tables expect them.
@@ -53,5 +53,5 @@ def run_sas_ingest(
 
 def sas_file_ingest(spark: SparkSession, sas_dir: str, out_path: str | None = None) -> DataFrame:
     """Land the universe rows of the SAS deliveries under ``sas_dir`` and return the written table."""
-    written, _ = run_sas_ingest(spark, sas_dir, out_path or shared_path(spark, "landed_sas_panel"))
+    written, _ = run_sas_ingest(spark, sas_dir, out_path or job_path(spark, "landed_sas_panel", sas_dir))
     return written

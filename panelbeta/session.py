@@ -8,6 +8,7 @@ session (tests, a laptop) without that setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder, for job outputs with no caller-given path."""
-    return "/".join([checkpoint_root(spark), "panelbeta", *parts])
+    """A path on shared storage for outputs with no caller-given path, the same in every session.
+
+    Checkpoints lie in a folder of the running application; outputs lie beside it, so a
+    later session finds them.
+    """
+    return "/".join([checkpoint_root(spark).rsplit("/", 1)[0], "panelbeta", *parts])
+
+
+def job_path(spark: SparkSession, job: str, source: str) -> str:
+    """The default output folder of a job over one input folder, apart from all others."""
+    return shared_path(spark, job, hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16])
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from panelbeta.plans import checks, curation, fits, ingest
+from panelbeta.plans import checks, curation, fits, ingest, monitoring
 from sqlcompare import assert_same, duckdb_over, open_tie_keys
 
 CASES = [
@@ -25,6 +25,7 @@ CASES = [
     (curation.corrections_rejected, curation.CORRECTIONS_REJECTED_SQL),
     (curation.restatement_diffs, curation.RESTATEMENT_DIFFS_SQL),
     (curation.apply_panel_corrections, curation.APPLY_PANEL_CORRECTIONS_SQL),
+    (monitoring.factor_exposure_drift, monitoring.FACTOR_EXPOSURE_DRIFT_SQL),
     (fits.cross_section_profile, fits.CROSS_SECTION_PROFILE_SQL),
 ]
 
