@@ -19,7 +19,6 @@ join on strings can be split where a string is very frequent.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
