@@ -7,6 +7,7 @@ two passes: inside each task while tokenising, then over the tasks' totals.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from itertools import chain
@@ -24,11 +25,28 @@ SLICE_BYTES = 16 << 20
 WORDS_PER_CALL = 2000
 
 
+# Letters, then ASCII marks without an apostrophe: normalising such a word only lower-cases
+# it, and splitting it gives just these two parts.
+PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
+# Steps of a tokenizer for which that holds, as its definition states them.
+PLAIN_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+PLAIN_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def gather(ids: np.ndarray, counts: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """The ids of ``entries`` in turn; ``ids`` holds ``counts`` ids of each entry one after another."""
+    size = counts[entries]
+    shift = (np.cumsum(counts) - counts)[entries] - (np.cumsum(size) - size)
+    return ids[np.arange(size.sum()) + np.repeat(shift, size)]
+
+
 class WordTokenizer:
     """Token ids of many texts from a tokenizer that drops white space.
 
     Such a tokenizer never joins across a blank, so each distinct word of a batch is
-    encoded once and its ids are copied to every place where it stands.
+    encoded once and its ids are copied to every place where it stands. Most of the time
+    of a word goes into the patterns that normalise and split it. Words that need neither
+    go past them, their letters and marks apart.
     """
 
     def __init__(self, definition: str):
@@ -36,17 +54,41 @@ class WordTokenizer:
 
         # Spark runs a task on each core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-
-    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Concatenated ids of distinct words, and the number of ids of each."""
+        self.tokenizer, self.plain = Tokenizer.from_str(definition), None
+        steps = json.loads(definition)
+        normalizers = [n["type"] for n in (steps["normalizer"] or {}).get("normalizers", [])]
+        splits = (steps["pre_tokenizer"] or {}).get("pretokenizers", [])
+        patterns = [s["pattern"].get("Regex") for s in splits if s["type"] == "Split"]
+        if normalizers == PLAIN_NORMALIZERS and patterns == [PLAIN_SPLIT]:
+            rest = [s for s in splits if s["type"] != "Split"]
+            steps |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": rest}}
+            self.plain = Tokenizer.from_str(json.dumps(steps))
+
+    def _ids(self, tokenizer, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Concatenated ids of distinct strings, and the number of ids of each."""
         ids, counts = [np.empty(0, np.uint32)], []
-        for at in range(0, len(words), WORDS_PER_CALL):
-            each = [e.ids for e in self.tokenizer.encode_batch_fast(words[at : at + WORDS_PER_CALL], add_special_tokens=False)]
+        for at in range(0, len(strings), WORDS_PER_CALL):
+            each = [e.ids for e in tokenizer.encode_batch_fast(strings[at : at + WORDS_PER_CALL], add_special_tokens=False)]
             counts += map(len, each)
             ids.append(np.fromiter(chain.from_iterable(each), np.uint32))
         return np.concatenate(ids), np.array(counts, np.int64)
 
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Concatenated ids of distinct words, and the number of ids of each."""
+        if self.plain is None:
+            return self._ids(self.tokenizer, words.to_pylist())
+        parts = pc.extract_regex(words, PLAIN_WORD)
+        letters, marks = (pc.struct_field(parts, name).fill_null("") for name in ("letters", "marks"))
+        plain = pa.concat_arrays([pc.utf8_lower(letters), marks]).dictionary_encode()
+        other = pc.if_else(parts.is_valid(), "", words).dictionary_encode()
+        ids, counts = self._ids(self.plain, plain.dictionary.to_pylist())
+        other_ids, other_counts = self._ids(self.tokenizer, other.dictionary.to_pylist())
+        # A word is its letters, its marks and itself if it is not plain; what it lacks has no ids.
+        entries = np.concatenate([plain.indices.to_numpy(), other.indices.to_numpy() + len(counts)])
+        entries = entries.reshape(3, -1).T.ravel()
+        counts = np.concatenate([counts, other_counts])
+        return gather(np.concatenate([ids, other_ids]), counts, entries), counts[entries].reshape(-1, 3).sum(axis=1)
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; a null text has none."""
         texts = texts.fill_null("")
@@ -56,13 +98,10 @@ class WordTokenizer:
             upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, "right")))
             split = pc.split_pattern(pc.replace_substring(texts.slice(at, upto - at), "\n", " "), " ")
             coded = split.flatten().dictionary_encode()
-            ids, counts = self._words(coded.dictionary.to_pylist())
+            ids, counts = self._words(coded.dictionary)
             word = coded.indices.to_numpy(zero_copy_only=False)
-            size = counts[word]
-            stops = np.cumsum(size)
-            total = int(stops[-1]) if len(stops) else 0
-            first = np.cumsum(counts) - counts
-            stream = ids[np.arange(total) + np.repeat(first[word] - stops + size, size)]
+            stream = gather(ids, counts, word)
+            stops = np.cumsum(counts[word])
             edges = np.concatenate([[0], stops])[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
                 yield stream[a:b]

@@ -23,6 +23,7 @@ def texts():
     rng = random.Random(4)
     alphabet = "aab cde ÉßΣς ﬁ 中文\n\t\r\x1c\x85 　'st'll12.,!é ́<|>%"
     made = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(200))) for _ in range(300)]
+    made += ["".join(rng.choice("aZéÀßÿ×÷µªſ.,!'`_<|>-~1 ") for _ in range(rng.randrange(60))) for _ in range(500)]
     marks = ["<|endoftext|>", "a<|startoftext|>b c", "x <|endoftext|>y"]
     return [None, "", " ", "\n", "Hello  World\nagain", "ΟΔΟΣ ΟΔΟΣ.", *marks, *made, "word " * 6000, "z" * 5000]
 
