@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from panelbeta import spec
-from panelbeta.operators.grouped import fold_groups
+from panelbeta.operators.grouped import MergeableEstimator, fold_groups
 from panelbeta.operators.panel import regression_sample
 from panelbeta.sources import read_panel
 
@@ -134,12 +134,21 @@ def style_slopes(styles: Sequence[str] = spec.STYLE_FACTORS[1:]) -> GroupFunctio
     return estimate
 
 
-def grouped_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run a per-month custom estimator (single-style weighted slopes) over the regression sample.
+def grouped_map(
+    spark: SparkSession,
+    tables_dir: str,
+    estimator: MergeableEstimator | None = None,
+    columns: Sequence[str] = (),
+    schema: T.StructType | str = STYLE_SLOPES_SCHEMA,
+) -> DataFrame:
+    """Run a custom estimator on each month of the regression sample.
 
-    The estimator merges, so each month is folded in every input task and the
-    partial states are merged: no month is ever gathered into one task.
+    ``estimator`` reads ``columns`` of the sample and returns rows of ``schema``; without one,
+    each style gets its own weighted slope. The estimator merges, so each month is folded in
+    every input task and the partial states are merged: no month is ever gathered into one task.
     """
     sample = regression_sample(read_panel(spark, tables_dir))
-    est = StyleSlopes()
-    return fold_groups(sample, ["date"], est.columns, est, STYLE_SLOPES_SCHEMA)
+    if estimator is None:
+        estimator = StyleSlopes()
+        columns = estimator.columns
+    return fold_groups(sample, ["date"], columns, estimator, schema)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from panelbeta import spec
 from panelbeta.operators import analytics
 from panelbeta.operators.grouped import fold_groups
+from panelbeta.operators.panel import regression_sample
 from panelbeta.plans import custom
+from panelbeta.sources import read_panel
 
 MONTHS = [datetime.date(2020, m, 28) for m in range(1, 13)]
 
@@ -90,11 +92,32 @@ def _check_slopes(out, pdf, styles):
 
 def test_grouped_map_job_covers_every_month(spark, small_dir):
     out = custom.grouped_map(spark, small_dir)
-    sample_months = spark.read.parquet(f"{small_dir}/exposure_panel.parquet").where(
-        (F.col("country_gem4") == spec.DEFAULT_COUNTRY)
-    )
-    assert out.select("date").distinct().count() <= sample_months.select("date").distinct().count()
-    assert out.groupBy("date").count().where(F.col("count") != len(spec.STYLE_FACTORS) - 1).count() == 0
+    months = regression_sample(read_panel(spark, small_dir)).groupBy("date").count()
+    got = {r["date"]: (r["n"], r["n_obs"]) for r in out.groupBy("date").agg(F.count("*").alias("n"), F.max("n_obs").alias("n_obs")).collect()}
+    assert got == {r["date"]: (len(spec.STYLE_FACTORS) - 1, r["count"]) for r in months.collect()}
+
+
+def test_grouped_map_job_takes_a_callers_estimator(spark, small_dir):
+    # Defined here so Spark pickles it by value for the Python workers.
+    class _BestReturn:
+        """The highest return of a month."""
+
+        def update(self, rows):
+            return np.array([rows.column("ret").to_numpy(zero_copy_only=False).max()])
+
+        def merge(self, a, b):
+            return np.maximum(a, b)
+
+        def finish(self, key, state):
+            import pyarrow as pa
+
+            return pa.RecordBatch.from_pydict({"date": pa.array([key["date"]], pa.date32()), "best": pa.array([state[0]], pa.float64())})
+
+    out = custom.grouped_map(spark, small_dir, _BestReturn(), ["ret"], "date date, best double")
+    sample = regression_sample(read_panel(spark, small_dir))
+    expected = {r["date"]: r["best"] for r in sample.groupBy("date").agg(F.max("ret").cast("double").alias("best")).collect()}
+    rows = out.collect()
+    assert len(rows) == len(expected) and {r["date"]: r["best"] for r in rows} == expected
 
 
 def test_fold_groups_keeps_null_keys_and_hot_groups(spark):
