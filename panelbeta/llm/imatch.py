@@ -4,7 +4,8 @@ Terms that very many or very few documents use say little about what a document
 of. The lexicon keeps the terms between, by their inverse document frequency. A document's
 distinct lexicon terms are sorted and hashed, once for each of several random subsets of
 the lexicon: an edit changes only the hashes of subsets that hold an edited term, so the
-share of equal hashes tells how alike two documents are.
+share of equal hashes tells how alike two documents are. A document without any lexicon
+term is told by all of its terms instead, in the same subsets.
 """
 
 from __future__ import annotations
@@ -36,16 +37,21 @@ def term_id(term: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, least_share: float = 0.001, most_share: float = 0.1) -> DataFrame:
-    """``term`` (hashed) of every term that the given shares of all documents hold.
+    """``term`` (hashed) of every term that the given shares of all different texts hold.
 
-    Every document counts, null texts as empty ones. A term must be in two documents at
-    least. The lexicon has at most (mean distinct terms of a document) / ``least_share``
-    rows, however large the corpus is.
+    Copies of a text count as one, so that a much copied text keeps its terms. Null texts
+    are empty ones. A term must be in two different texts at least. The lexicon has at most
+    (mean distinct terms of a text) / ``least_share`` rows, however large the corpus is.
     """
-    held = docs.select(F.explode(terms(F.coalesce("text", F.lit("")))).alias("term")).select(term_id(F.col("term")).alias("term"))
-    counts = cut_lineage(held.groupBy("term").agg(F.count("*").alias("documents")))
-    everything = counts.where(F.col("term") == ANY_TERM).agg(F.coalesce(F.sum("documents"), F.lit(0))).first()[0]
-    inside = F.col("documents").between(max(2, least_share * everything), max(2, most_share * everything))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
+    copied = cut_lineage(texts.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1"))
+    # The shares of all copies of a text add up to one.
+    share = F.coalesce(1 / F.col("copies"), F.lit(1.0)).alias("share")
+    shared = texts.join(broadcast_if_small(copied, 16), "digest", "left").select("text", share)
+    held = shared.select("share", F.explode(terms(F.col("text"))).alias("term")).select("share", term_id(F.col("term")).alias("term"))
+    counts = cut_lineage(held.groupBy("term").agg(F.round(F.sum("share")).cast("long").alias("texts")))
+    everything = counts.where(F.col("term") == ANY_TERM).agg(F.coalesce(F.sum("texts"), F.lit(0))).first()[0]
+    inside = F.col("texts").between(max(2, least_share * everything), max(2, most_share * everything))
     return counts.where(inside & (F.col("term") != ANY_TERM)).select("term")
 
 
@@ -65,13 +71,15 @@ def fingerprints(texts: DataFrame, words: DataFrame, keys: list[str], carried: d
     """Signatures of the whole ``text`` of every row: ``keys``, ``carried`` columns, ``signature``.
 
     ``keys`` name columns that tell the rows apart (rows equal in all of them are taken
-    together), ``words`` is a ``lexicon``. A null text is an empty one. Texts with no term
-    of the lexicon share one signature.
+    together), ``words`` is a ``lexicon``. A null text is an empty one. The signature of a text
+    with no term of the lexicon is made from all of its terms, or from the text as it stands
+    if that has no terms; only empty texts have ``NO_TERM`` everywhere.
     """
     carried = carried or {}
-    exploded = texts.select(*keys, F.coalesce("text", F.lit("")).alias("text")).select(
-        *keys, "text", F.explode(terms(F.col("text"))).alias("word")
-    )
+    split = texts.select(*keys, F.coalesce("text", F.lit("")).alias("text")).withColumn("words", terms(F.col("text")))
+    exploded = split.select(*keys, "text", "words", F.explode("words").alias("word"))
+    every = F.when(F.size("words") == 1, F.array("text")).otherwise(F.col("words"))
+    carried = carried | {"every": every}
     # What is carried is worked out on one row of each text, so the others stay narrow.
     once = {name: F.when(F.col("word") == "", value) for name, value in carried.items()}
     rows = exploded.select(*keys, term_id(F.col("word")).alias("term"), *(value.alias(name) for name, value in once.items()))
@@ -81,7 +89,10 @@ def fingerprints(texts: DataFrame, words: DataFrame, keys: list[str], carried: d
         F.array_sort(F.collect_set(F.when(F.col("term") != ANY_TERM, F.col("term")))).alias("found"),
         *(F.max(name).alias(name) for name in carried),
     )
-    return grouped.select(*keys, *carried, signature(F.col("found")).alias("signature"))
+    hashed = F.array_sort(F.transform(F.array_remove("every", ""), lambda term: F.xxhash64(term)))
+    chosen = F.when(F.size("found") == 0, hashed).otherwise(F.col("found"))
+    told = grouped.withColumn("found", chosen)
+    return told.withColumn("signature", signature(F.col("found"))).drop("found", "every")
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -49,3 +49,20 @@ def test_lexicon_and_odd_texts(spark):
     assert len(got) == 54 and signatures[92][0] == signatures[92][1] == signatures[1][0] == signatures[6][0] != signatures[2][0]
     assert signatures[90] == signatures[91] and set(signatures[90][0]) == {imatch.NO_TERM}
     assert imatch.lexicon(docs.limit(0)).count() == 0
+
+
+def test_much_copied_and_rare_texts_are_told_apart(spark):
+    # Made-up words: two texts that make up most of the rows, near copies of a third, and texts that share no term.
+    copied = [" ".join(f"{side}{i}" for i in range(40)) for side in ("left", "right")]
+    near = [" ".join(f"near{i}" for i in range(40)) + f" own{i}" for i in range(20)]
+    rare = ["alone", "single", "?!", "...", ""]
+    texts = 60 * copied + [f"{text} more" for text in copied] + near + rare
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = imatch.lexicon(docs)
+    assert words.count() == 81
+    prints = imatch.fingerprints(docs, words, ["doc_id"])
+    pairs = prints.alias("a").join(prints.alias("b"), F.col("a.doc_id") < F.col("b.doc_id"))
+    alike = {(r[0], r[1]): r[2] for r in pairs.select("a.doc_id", "b.doc_id", imatch.likeness(F.col("a.signature"), F.col("b.signature"))).collect()}
+    assert alike[0, 2] == alike[1, 3] == 1 and alike[0, 1] == 0
+    assert 0.5 < alike[122, 123] < 1
+    assert all(alike[i, j] == 0 for j in range(142, 147) for i in range(122, j) if i >= 142 or i == 122)
