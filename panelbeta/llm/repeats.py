@@ -14,12 +14,16 @@ to each other. The passes go from coarse to fine digits and drop what stands alo
 3. Each occurrence of a string in a later document yields the covered byte ranges.
 
 Copies of one string are reduced to one row per task before every shuffle, and the only
-join on strings can be split where a string is very frequent.
+join on strings can be split where a string is very frequent. At the edges of a common line
+every document has a string of its own around the same n-gram. Where one digit has very many
+strings, its windows are compared one by one by their full hash instead, which spreads them
+over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,19 @@ from panelbeta.session import cut_lineage
 TABLE_BITS = 28
 # Removed ranges are sent to every task below this size, else joined by a shuffle.
 BROADCAST_BYTES = 32 << 20
+# A digit with more different strings than this has its windows compared one by one.
+MOST_STRINGS = 1 << 14
+
+
+class Digits(NamedTuple):
+    """Bit table of repeated digits, and the sorted leading bits of those with very many strings."""
+
+    table: np.ndarray
+    crowded: np.ndarray
+    shift: int
+
+    def is_crowded(self, anchor: np.ndarray) -> np.ndarray:
+        return np.isin(anchor >> np.uint64(self.shift), self.crowded)
 
 
 def _gram(width: int) -> int:
@@ -60,8 +77,8 @@ def _grouped(bucket: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[i
     return order, [(b, edges[b], edges[b + 1]) for b in range(buckets) if edges[b] < edges[b + 1]]
 
 
-def _repeated_digits(docs: DataFrame, width: int) -> np.ndarray:
-    """Bit table of the top bits of every digit that occurs at least twice in the corpus."""
+def _repeated_digits(docs: DataFrame, width: int) -> Digits:
+    """Every digit that occurs at least twice in the corpus; crowded are those in very many documents."""
     buckets = _buckets(docs)
     top = buckets.bit_length() - 1
 
@@ -85,6 +102,7 @@ def _repeated_digits(docs: DataFrame, width: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["bucket", "digits"])
 
     kept_bits = TABLE_BITS - top
+    most = MOST_STRINGS
 
     def repeated(key: tuple, groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for g in groups for x in g.column("digits")])
@@ -92,20 +110,46 @@ def _repeated_digits(docs: DataFrame, width: int) -> np.ndarray:
         twice = rest[1:][rest[1:] == rest[:-1]] >> np.uint32(32 - kept_bits)
         bits = np.zeros(1 << kept_bits, bool)
         bits[twice] = True
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([np.packbits(bits).tobytes()])], ["bucket", "bits"])
+        # In a sorted array, a value that stands again ``most`` places on occurs more often than that.
+        common = np.unique(rest[most:][rest[most:] == rest[: max(0, len(rest) - most)]])
+        columns = [key[0].as_py()], [np.packbits(bits).tobytes()], [common.tobytes()]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "bits", "common"])
 
     table = np.zeros((buckets, (1 << kept_bits) // 8), np.uint8)
+    common = [np.empty(0, np.uint64)]
     parts = docs.mapInArrow(digits, "bucket long, digits binary").groupBy("bucket")
-    for row in parts.applyInArrow(repeated, "bucket long, bits binary").collect():
+    for row in parts.applyInArrow(repeated, "bucket long, bits binary, common binary").collect():
         table[row.bucket] = np.frombuffer(row.bits, np.uint8)
-    return table.reshape(-1)
+        common.append(np.frombuffer(row.common, np.uint32).astype(np.uint64) | np.uint64(row.bucket << 32))
+    return Digits(table.reshape(-1), np.sort(np.concatenate(common)), 32 - top)
 
 
-def _survivors(piece: Piece, width: int, table: np.ndarray) -> tuple[Runs, np.ndarray, np.ndarray]:
-    """Runs whose digit repeats, the piece's window hashes and the hash of each run's string."""
+def _crowded(docs: DataFrame, width: int, digits: Broadcast) -> np.ndarray:
+    """Those of the given crowded digits that really have very many different strings."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch.column(1), width - 1):
+                runs, _, strings = _survivors(piece, width, digits.value, True)
+                digit = (runs.anchor >> np.uint64(digits.value.shift)).view(np.int64)
+                rows = np.unique(np.stack([digit, strings.view(np.int64)]), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["digit", "string"])
+
+    counts = docs.mapInArrow(run, "digit long, string long").distinct().groupBy("digit").count()
+    found = counts.where(F.col("count") > MOST_STRINGS).select("digit").collect()
+    return np.sort(np.array([row.digit for row in found], np.uint64))
+
+
+def _survivors(piece: Piece, width: int, digits: Digits, crowded: bool = False) -> tuple[Runs, np.ndarray, np.ndarray]:
+    """Runs whose digit repeats, the piece's window hashes and the hash of each run's string.
+
+    Only runs with crowded digits or only the others, as ``crowded`` says.
+    """
     runs = window_runs(piece, width, _gram(width))
     address = (runs.anchor >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-    known = (table[address >> 3] >> (7 - (address & 7)).astype(np.uint8)) & 1 == 1
+    known = (digits.table[address >> 3] >> (7 - (address & 7)).astype(np.uint8)) & 1 == 1
+    if crowded or len(digits.crowded):
+        known &= digits.is_crowded(runs.anchor) == crowded
     runs = Runs(*(x[known] for x in runs))
     hashes = window_hashes(piece.data, width)
     return runs, hashes, _string_hash(hashes, runs.first, runs.last)
@@ -116,10 +160,15 @@ def _string_hash(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.
     return mixed(hashes[first] * np.uint64(3) + hashes[last] + (last - first).astype(np.uint64))
 
 
+def _places(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places that many slices cover, one slice after another."""
+    ends = np.cumsum(size)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)
+
+
 def _slices(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The bytes of many slices of ``data``, one after another."""
-    ends = np.cumsum(size)
-    return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)]
+    return data[_places(start, size)]
 
 
 def _distinct(key: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,7 +178,7 @@ def _distinct(key: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.nd
     return order[heads], np.minimum.reduceat(low[order], heads), np.maximum.reduceat(high[order], heads)
 
 
-def _strings(docs: DataFrame, width: int, table: Broadcast, buckets: int) -> DataFrame:
+def _strings(docs: DataFrame, width: int, digits: Broadcast, buckets: int) -> DataFrame:
     """Distinct strings of each batch with surviving digits, packed by bucket."""
     top = buckets.bit_length() - 1
 
@@ -138,7 +187,7 @@ def _strings(docs: DataFrame, width: int, table: Broadcast, buckets: int) -> Dat
             ids = batch.column(0).to_numpy()
             found = []
             for piece in pieces(batch.column(1), width - 1):
-                runs, _, strings = _survivors(piece, width, table.value)
+                runs, _, strings = _survivors(piece, width, digits.value)
                 if len(strings):
                     doc = ids[piece.row[runs.part]]
                     rows, low, high = _distinct(strings, doc, doc)
@@ -197,12 +246,12 @@ def _earliest(strings: DataFrame, width: int) -> DataFrame:
     return strings.groupBy("bucket").applyInArrow(run, "string long, first long, last long, lowest long")
 
 
-def _occurrences(docs: DataFrame, width: int, table: Broadcast) -> DataFrame:
+def _occurrences(docs: DataFrame, width: int, digits: Broadcast) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for piece in pieces(batch.column(1), width - 1):
-                runs, _, strings = _survivors(piece, width, table.value)
+                runs, _, strings = _survivors(piece, width, digits.value)
                 at = runs.first - piece.start[runs.part] + piece.skipped[runs.part]
                 columns = [strings.view(np.int64), ids[piece.row[runs.part]], at]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["string", "doc_id", "at"])
@@ -210,6 +259,27 @@ def _occurrences(docs: DataFrame, width: int, table: Broadcast) -> DataFrame:
     return docs.mapInArrow(run, "string long, doc_id long, at long")
 
 
+def _crowded_spans(docs: DataFrame, width: int, digits: Broadcast) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of windows with a crowded digit that an earlier document holds."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for piece in pieces(batch.column(1), width - 1):
+                runs, hashes, _ = _survivors(piece, width, digits.value, True)
+                count = runs.last - runs.first + 1
+                place, part = _places(runs.first, count), np.repeat(runs.part, count)
+                at = place - piece.start[part] + piece.skipped[part]
+                columns = [hashes[place].view(np.int64), ids[piece.row[part]], at]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["window", "doc_id", "start"])
+
+    windows = docs.mapInArrow(run, "window long, doc_id long, start long")
+    holders = windows.groupBy("window").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
+    repeated = cut_lineage(holders.where("lowest < highest").select("window", "lowest"))
+    hits = windows.join(broadcast_if_small(repeated, 16), "window").where("lowest < doc_id")
+    return hits.select("doc_id", "start", (F.col("start") + width).alias("end"))
+
+
 def _later_copies(docs: DataFrame) -> DataFrame:
     """Rows whose whole text also stands in an earlier document: ``doc_id`` and ``size`` in bytes."""
     digests = docs.select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").cast("long").alias("size"))
@@ -234,10 +304,16 @@ def repeated_ranges(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     # A later copy is covered from end to end and shows nothing that its first copy doesn't.
     copies = _later_copies(everything)
     narrow = without_documents(everything, copies)
-    table = spark.sparkContext.broadcast(_repeated_digits(narrow, min_bytes))
-    earliest = _earliest(_strings(narrow, min_bytes, table, _string_buckets(docs)), min_bytes)
-    hits = _occurrences(narrow, min_bytes, table).join(earliest, "string").where("lowest < doc_id")
+    found = _repeated_digits(narrow, min_bytes)
+    digits = spark.sparkContext.broadcast(found)
+    if len(found.crowded):
+        found = found._replace(crowded=_crowded(narrow, min_bytes, digits))
+        digits = spark.sparkContext.broadcast(found)
+    earliest = _earliest(_strings(narrow, min_bytes, digits, _string_buckets(docs)), min_bytes)
+    hits = _occurrences(narrow, min_bytes, digits).join(earliest, "string").where("lowest < doc_id")
     spans = hits.select("doc_id", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + min_bytes).alias("end"))
+    if len(found.crowded):
+        spans = spans.union(_crowded_spans(narrow, min_bytes, digits))
     before = Window.partitionBy("doc_id").orderBy("start", "end")
     reach = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
     fresh = spans.withColumn("fresh", F.when(F.col("start") <= reach, 0).otherwise(1))

@@ -1,6 +1,7 @@
 """Removed passages against a direct search of every window in all earlier texts."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -65,3 +66,24 @@ def test_empty_table_and_missing_id(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], schema)).count() == 0
     rows = repeats.remove_repeats(spark.createDataFrame([(None, "a" * 90), (3, "a" * 90)], schema)).collect()
     assert {(r.doc_id, r.n_removed) for r in rows} == {(None, 0), (3, 0)}
+
+
+def test_common_line_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_STRINGS", 20, raising=False)
+    rng = random.Random(3)
+    own = lambda: "".join(rng.choice("abcdefghij ") for _ in range(80))
+    line = "Licensed under the terms that stand in the file next to this one, without any warranty."
+    texts = {i: own() + line + own() for i in range(200)} | {i + 1000: t for i, t in corpus(rng).items()}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(6)
+    largest, earliest = [], repeats._earliest
+
+    def watched(strings, width):
+        held = Counter()
+        for row in strings.collect():
+            held[row.bucket] += len(row.low) // 8
+        largest.append(max(held.values()))
+        return earliest(strings, width)
+
+    monkeypatch.setattr(repeats, "_earliest", watched)
+    assert {r[0]: (bytes(r[1]), *r[2:]) for r in repeats.remove_repeats(df).collect()} == plain(texts, 50)
+    assert largest[0] < 200
