@@ -3,8 +3,8 @@
 Pages of one host are mostly filled-in copies of a few templates. A tag (with the elements
 around it) or a run of text is a token. Tokens with the same occurrence vector over the
 pages of a host, that is, the same count on every page, form an equivalence class. A class
-that holds tags and is found on enough pages belongs to the template, and classes nest as
-their elements do. Text in such a class is as fixed as the tags and is dropped; what
+that holds tags and is found on enough pages with text of their own belongs to the template;
+near copies of one article have next to no such text and are not taken for one. Text in such a class is as fixed as the tags and is dropped; what
 remains are the template's slots, of which those inside menus, forms, adverts and other
 side matter are left out.
 """
@@ -17,16 +17,24 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelbeta.llm.bytescan import window_hashes
 from panelbeta.llm.sizes import broadcast_if_small
 from panelbeta.session import cut_lineage
 
 # A host with fewer different pages shows too little to tell its template from its articles.
 LEAST_PAGES = 10
+# A page fills in a template if this share of its text at least isn't found, whole or nearly, on many others.
+LEAST_OWN = 0.25
+# Odd factors that put the hashes of a block's phrases into several unrelated orders.
+_ORDERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)[:, None]
+# Bytes of a phrase.
+_PHRASE = 16
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL
@@ -121,39 +129,65 @@ def read_page(page: str) -> tuple[list[Block], Counter]:
     return blocks, tags
 
 
+def _marks(text: str) -> list[int]:
+    """The first phrase of a text in each of four orders; near copies share most of them."""
+    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    phrases = window_hashes(data, min(_PHRASE, len(data)))
+    return ((phrases * _ORDERS).min(axis=1) >> np.uint64(1)).tolist()
+
+
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """``host``, ``content`` (a digest of the visible text) and ``tokens`` (token, is text, count)."""
+    """``host``, ``content`` (a digest of the visible text), ``tokens`` (token, is text, count) and ``blocks`` (size, marks)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, tokens = [], []
+            digests, tokens, sizes = [], [], []
             for page in batch.column(1):
                 blocks, tags = read_page(page.as_py())
                 texts = Counter(b.token for b in blocks)
+                sizes.append([{"size": len(b.text), "marks": _marks(b.text)} for b in blocks])
                 digests.append(_token(*(b.text for b in blocks)))
                 tokens.append([(t, False, n) for t, n in tags.items()] + [(t, True, n) for t, n in texts.items()])
             kind = pa.list_(pa.struct([("token", pa.int64()), ("is_text", pa.bool_()), ("n", pa.int64())]))
             rows = [[dict(zip(("token", "is_text", "n"), t)) for t in ts] for ts in tokens]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests), pa.array(rows, kind)], ["host", "content", "tokens"])
+            marked = pa.array(sizes, pa.list_(pa.struct([("size", pa.int64()), ("marks", pa.list_(pa.int64()))])))
+            columns = [batch.column(0), pa.array(digests, pa.int64()), pa.array(rows, kind), marked]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "content", "tokens", "blocks"])
 
     return pages.select("host", "html").mapInArrow(
-        run, "host string, content long, tokens array<struct<token: long, is_text: boolean, n: long>>"
+        run,
+        "host string, content long, tokens array<struct<token: long, is_text: boolean, n: long>>, "
+        "blocks array<struct<size: long, marks: array<long>>>",
     )
 
 
+def _own_pages(different: DataFrame, least_pages: int) -> DataFrame:
+    """``host`` and ``content`` of pages with enough text that fewer than ``least_pages`` pages hold or nearly hold."""
+    blocks = different.select("host", "content", F.posexplode("blocks").alias("place", "block"))
+    marks = blocks.select("host", "content", "place", "block.size", F.explode("block.marks").alias("mark"))
+    holders = marks.select("host", "mark", "content").distinct().groupBy("host", "mark").count()
+    common = cut_lineage(holders.where(F.col("count") >= least_pages).select("host", "mark", F.lit(True).alias("common")))
+    judged = marks.join(broadcast_if_small(common, 64), ["host", "mark"], "left").groupBy("host", "content", "place")
+    shared = judged.agg(F.max("size").alias("size"), F.coalesce(F.max("common"), F.lit(False)).alias("common"))
+    own = F.sum(F.when(F.col("common"), 0).otherwise(F.col("size")))
+    return shared.groupBy("host", "content").agg((own >= LEAST_OWN * F.sum("size")).alias("own")).where("own")
+
+
 def template_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     """Fixed text tokens of each host's template: ``host`` and ``fixed``, an array of tokens.
 
     ``pages`` needs ``host`` and ``html``, neither null. Pages with the same text count once,
-    so a much copied article isn't taken for a template. Occurrence vectors are compared by
+    and near copies don't count, so a much copied article isn't taken for a template. Occurrence vectors are compared by
     a digest that adds up over pages in any order; no vector is ever held in one place.
     """
-    different = page_tokens(pages).groupBy("host", "content").agg(F.any_value("tokens").alias("tokens"))
-    tokens = different.select("host", "content", F.inline("tokens"))
+    parsed = page_tokens(pages).groupBy("host", "content")
+    different = cut_lineage(parsed.agg(F.any_value("tokens").alias("tokens"), F.any_value("blocks").alias("blocks")))
+    told = different.join(_own_pages(different, least_pages), ["host", "content"], "left")
+    tokens = told.select("host", "content", "own", F.inline("tokens"))
     vectors = tokens.groupBy("host", "token", "is_text").agg(
-        F.count("*").alias("pages"), F.bit_xor(F.xxhash64("content", "n")).alias("vector")
+        F.count("*").alias("pages"), F.count("own").alias("own_pages"), F.bit_xor(F.xxhash64("content", "n")).alias("vector")
     )
-    frequent = vectors.where(F.col("pages") >= least_pages)
+    frequent = vectors.where(F.col("own_pages") >= least_pages)
     classes = frequent.groupBy("host", "pages", "vector").agg(
         F.bool_and("is_text").alias("only_text"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("fixed")
     )

@@ -36,6 +36,20 @@ def test_text_of_the_template_is_left_out(spark):
     assert len(got) == 63
 
 
+def test_near_copies_keep_their_text(spark):
+    # Made-up articles: one in many near copies with a table, among others of its host and on a host of its own.
+    said = lambda i: " ".join(f"word{i}x{k}" for k in range(30))
+    copy = lambda i: f"<article><p>Written by our staff</p><p>{said('a')}</p><table><tr><td>{said('b')}</td></tr></table><p>{said('c')} no{i} {said('d')}</p></article>"
+    other = lambda i: f"<article><p>Written by our staff</p><p>{said(i)}</p></article>"
+    rows = [(i, "a.example", copy(i)) for i in range(40)] + [(100 + i, "a.example", other(i)) for i in range(20)]
+    rows += [(200 + i, "b.example", copy(i)) for i in range(40)]
+    df = spark.createDataFrame(rows, "page_id long, host string, html string")
+    got = {r.page_id: r.text for r in html_text.extract(df, F.col("host")).collect()}
+    text = lambda i: f"{said('a')}\n{said('b')}\n{said('c')} no{i} {said('d')}"
+    assert all(got[i] == text(i) and got[200 + i] == f"Written by our staff\n{text(i)}" for i in range(40))
+    assert all(got[100 + i] == said(i) for i in range(20))
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "page_id long, host string, html string")
     assert html_text.extract(empty, F.col("host")).count() == 0
