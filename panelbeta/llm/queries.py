@@ -12,7 +12,21 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelbeta.llm import archive, html_text, imatch, language, leaks, packing, repeats, simhash, toxicity, urls
+from panelbeta.llm import (
+    archive,
+    divergence,
+    html_text,
+    imatch,
+    language,
+    leaks,
+    packing,
+    repeats,
+    search,
+    simhash,
+    token_counts,
+    toxicity,
+    urls,
+)
 from panelbeta.llm.neighbours import BUCKET, GUEST, PLACE, in_order
 from panelbeta.session import shared_path
 from panelbeta.sources.tables import read_table
@@ -30,7 +44,7 @@ TOXIC_CHANCE = 0.35
 
 
 def tokenizer_file() -> str:
-    """The tokenizer of the packing jobs, in the folder that ``TOKENIZER_DIR`` names."""
+    """The tokenizer of the corpus jobs, in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
@@ -141,3 +155,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document loses when 50-byte strings of earlier documents are cut out."""
     cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), 50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training sequence."""
+    counted = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file())
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and which words set each apart."""
+    return divergence.divergence(read_table(spark, tables_dir, "documents"), min_docs=10, top=10)
+
+
+def documents_like_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by their terms."""
+    return search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), 10)
