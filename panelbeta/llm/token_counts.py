@@ -1,28 +1,31 @@
 """Number of tokens of every text, from the distinct words of the corpus.
 
-Each distinct word is tokenised once for the whole corpus. The numbers are joined to how
-often each document holds the word, and the products are summed; no token id is ever kept.
+Few words make up most of a text. Each of these is tokenised once for the whole corpus, and
+the numbers are joined to how often each document holds the word; the products are summed
+and no token id is ever kept. A word too rare to be worth sending around is tokenised once
+in each part of the texts that holds it.
 
-Few words make up most of a text. A word that is common enough is sent to every task; the
-others meet their numbers in a shuffle. How common it must be follows from the size of the
-corpus, so that the words sent never exceed ``COMMON_BYTES``.
+How common a word must be follows from the size of the corpus: words with at least
+``(1 + WORD_BYTES) * bytes / COMMON_BYTES`` places never take more than ``COMMON_BYTES``.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelbeta.llm.terms import WORDS, slices, split
-from panelbeta.session import cut_lineage
 
-# Bytes of words sent to every task, each word counted with WORD_BYTES for its row.
-COMMON_BYTES = 16 << 20
-WORD_BYTES = 32
+# Words sent to every task, each with WORD_BYTES for its number and place.
+COMMON_BYTES = 32 << 20
+WORD_BYTES = 16
 WORDS_PER_CALL = 2000
 
 
@@ -31,58 +34,42 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             found = split(part.column("text"), WORDS)
-            table = pa.table({"word": found.names.take(pa.array(found.term)), "times": found.times})
-            yield from table.group_by("word").aggregate([("times", "sum")]).rename_columns(["word", "times"]).to_batches()
+            times = np.bincount(found.term, found.times, len(found.names)).astype(np.int64)
+            held = np.flatnonzero(times)
+            yield pa.RecordBatch.from_arrays([found.names.take(pa.array(held)), pa.array(times[held])], ["word", "times"])
 
 
-def _words_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each text and distinct word, and one without a word for each text."""
-    from pyspark import TaskContext
+class PieceCounter:
+    """Counts the tokens of words with a tokenizer whose tokens hold no blanks."""
 
-    row = TaskContext.get().partitionId() << 33
-    for batch in batches:
-        for part in slices(batch, "text"):
-            found = split(part.column("text"), WORDS)
-            each = pa.array(range(part.num_rows), pa.int64())
-            at = pa.concat_arrays([each, pa.array(found.row, pa.int64())])
-            n_bytes = pc.binary_length(part.column("text")).fill_null(0).cast(pa.int64())
-            columns = {
-                "row": pc.add(at, row),
-                "doc_id": part.column("doc_id").take(at),
-                "n_bytes": n_bytes.take(at),
-                "word": pa.concat_arrays([pa.nulls(part.num_rows, pa.string()), found.names.take(pa.array(found.term))]),
-                "times": pa.concat_arrays([pa.nulls(part.num_rows, pa.int64()), pa.array(found.times)]),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
-            row += part.num_rows
-
-
-def count_pieces(words: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``words`` with ``pieces``, the number of tokens of each ``word``."""
-    from tokenizers import Tokenizer
-
-    with open(tokenizer_file, encoding="utf-8") as file:
-        text = file.read()
-    alone = [len(Tokenizer.from_str(text).encode(t, add_special_tokens=False)) for t in ("ab cd", "ab", "cd", " \n")]
-    if alone[0] != alone[1] + alone[2] or alone[3]:
-        raise ValueError(f"{tokenizer_file} has tokens with blanks, so words can't be counted apart")
-    definition = words.sparkSession.sparkContext.broadcast(text)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
 
         # Spark runs a task on each core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+
+    def __call__(self, words: list[str]) -> list[int]:
+        counts = []
+        for at in range(0, len(words), WORDS_PER_CALL):
+            counts += map(len, self.tokenizer.encode_batch_fast(words[at : at + WORDS_PER_CALL], add_special_tokens=False))
+        return counts
+
+
+def common_words(docs: DataFrame, definition: Broadcast) -> pa.Table:
+    """The words of ``docs`` with enough places, and the number of ``pieces`` of each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = PieceCounter(definition.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, WORDS_PER_CALL):
-                part = batch.slice(at, WORDS_PER_CALL)
-                coded = tokenizer.encode_batch_fast(part.column("word").to_pylist(), add_special_tokens=False)
-                yield part.append_column("pieces", pa.array(map(len, coded), pa.int64()))
+            yield batch.append_column("pieces", pa.array(counter(batch.column("word").to_pylist()), pa.int64()))
 
-    return words.mapInArrow(run, "word string, times long, pieces long")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    words = docs.select("text").mapInArrow(_words, "word string, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    enough = words.where(F.col("times") * COMMON_BYTES >= size * (1 + WORD_BYTES)).select("word")
+    return enough.mapInArrow(count, "word string, pieces long").toArrow()
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -93,27 +80,30 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     ``n_bytes`` (UTF-8) and ``n_tokens``, one row for each row of ``docs``, repeated ids
     included. A null or empty text has no tokens; an empty table gives no rows.
     """
-    docs = docs.select("doc_id", "text")
-    words = docs.select("text").mapInArrow(_words, "word string, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    pieces = cut_lineage(count_pieces(words, tokenizer_file))
-    size = F.octet_length("word") + WORD_BYTES
-    all_bytes = pieces.agg(F.sum(size * F.col("times"))).first()[0] or 0
-    # Words with at least this many places take at most COMMON_BYTES together, since all
-    # places of all words take ``all_bytes``.
-    common = F.col("times") * COMMON_BYTES >= all_bytes
+    with open(tokenizer_file, encoding="utf-8") as file:
+        text = file.read()
+    both, one, other, blank = PieceCounter(text)(["ab cd", "ab", "cd", " \n"])
+    if both != one + other or blank:
+        raise ValueError(f"{tokenizer_file} has tokens with blanks, so words can't be counted apart")
+    context = docs.sparkSession.sparkContext
+    docs, definition = docs.select("doc_id", "text"), context.broadcast(text)
+    common = context.broadcast(common_words(docs, definition))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter, words = PieceCounter(definition.value), common.value.combine_chunks()
+        known = words.column("word").combine_chunks()
+        numbers = words.column("pieces").to_numpy()
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = split(part.column("text"), WORDS)
+                place = pc.index_in(found.names, known).fill_null(-1).to_numpy(zero_copy_only=False)
+                pieces = numbers[place] if len(numbers) else np.zeros(len(place), np.int64)
+                rare = np.flatnonzero(place < 0)
+                pieces[rare] = counter(found.names.take(pa.array(rare)).to_pylist())
+                tokens = np.bincount(found.row, found.times * pieces[found.term], part.num_rows).astype(np.int64)
+                n_bytes = pc.binary_length(part.column("text")).fill_null(0).cast(pa.int64())
+                columns = [part.column("doc_id"), n_bytes, pa.array(tokens)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    places = docs.mapInArrow(_words_by_document, f"row long, doc_id {kind}, n_bytes long, word string, times long")
-    known = places.join(F.broadcast(pieces.where(common).select("word", "pieces")), "word", "left")
-    document = ["row", "doc_id", "n_bytes"]
-    rare = F.when(F.col("pieces").isNull(), F.col("word")).alias("word")
-    # All rows of a document lie in one task, so its common words shrink to one row there.
-    sums = cut_lineage(
-        known.groupBy(*document, rare).agg(
-            F.sum("times").alias("times"), F.coalesce(F.sum(F.col("times") * F.col("pieces")), F.lit(0)).alias("n")
-        )
-    )
-    others = sums.where("word is not null").drop("n").join(pieces.where(~common).select("word", "pieces"), "word")
-    others = others.select(*document, (F.col("times") * F.col("pieces")).alias("n"))
-    all_words = sums.where("word is null").select(*document, "n").union(others)
-    return all_words.groupBy(*document).agg(F.sum("n").alias("n_tokens")).select("doc_id", "n_bytes", "n_tokens")
+    return docs.mapInArrow(run, f"doc_id {kind}, n_bytes long, n_tokens long")

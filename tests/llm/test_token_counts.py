@@ -22,7 +22,7 @@ TEXTS = [
 ]
 
 
-@pytest.mark.parametrize("common_bytes", [1, 2000, 16 << 20])
+@pytest.mark.parametrize("common_bytes", [1, 400_000, 32 << 20])
 def test_equals_the_tokenizer(spark, monkeypatch, common_bytes):
     """With all words rare, some common, and all common."""
     monkeypatch.setattr(token_counts, "COMMON_BYTES", common_bytes)
