@@ -1,404 +1,250 @@
-"""SAS exposure files as distributed Spark scans.
-
-Vendors deliver exposures as SAS files: transport files (``.xpt``, SAS XPORT v5)
-or native data sets (``.sas7bdat``). Decoding uses the SAS readers of pandas inside
-Spark tasks; the driver only lists files.
-
-* :func:`sas_metadata` reads each file's header in a task: format, row count and
-  column names, without touching the data.
-* :func:`scan_sas` turns the headers into row windows and decodes every window in
-  its own task. Transport files have fixed-width records, so a window seeks straight
-  to its first row and reads only its rows; a hot file is split over many tasks.
-  Native data sets can only be read front to back by pandas, so each is one window
-  read in bounded chunks.
-
-SAS has no NaN: a missing numeric (``.`` or a special missing ``.A``-``.Z``, ``._``)
-becomes a null. Character values are stored blank-padded, so trailing blanks are
-not kept. Transport files limit names to 8 characters; a column's label, when
-set, carries its full name. Numeric columns with a date or datetime format become
-``date`` or ``timestamp`` columns.
-
-Paths are read with Python file I/O on the executors, so they must be visible to
-every worker (a shared or mounted file system).
+"""Native SAS data files (``.sas7bdat``) as distributed Spark tables.
+
+Files are rows with a ``content`` column: a table of deliveries, or any folder through
+:func:`sas_files`. A file is a header and pages of equal size. The first pages describe the
+columns, and every page states how many rows it holds. So Spark can cut a file into row
+windows without decoding it, and each window travels to its task with just the header, the
+describing pages and its own pages. The task decodes it with the SAS reader of pandas.
+
+SAS has no NaN: a missing number, special ones included, becomes a null, and so does blank
+text. Text is padded with blanks, so trailing ones are not kept. Columns are matched by name
+ignoring case. Compressed and big-endian files are refused.
 """
 
 from __future__ import annotations
 
-import datetime
+import io
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from panelbeta.session import cut_lineage
 
-XPORT = "xport"
-SAS7BDAT = "sas7bdat"
-_SUFFIXES = {".xpt": XPORT, ".xport": XPORT, ".sas7bdat": SAS7BDAT}
-# SAS formats that mark a numeric column as a calendar date (days since 1960-01-01).
-DATE_FORMATS = ("DATE", "DDMMYY", "MMDDYY", "YYMMDD", "E8601DA", "B8601DA", "MONYY", "WEEKDATE", "WORDDATE")
-# SAS formats that mark a numeric column as a date and time (seconds since 1960-01-01).
-DATETIME_FORMATS = ("DATETIME", "E8601DT", "B8601DT", "DATEAMPM")
-_EPOCH_SHIFT_DAYS = (datetime.date(1970, 1, 1) - datetime.date(1960, 1, 1)).days
+# The first 32 bytes of every native SAS data file.
+MAGIC = "000000000000000000000000C2EA8160B31411CFBD92080009C7318C181F1011"
+# Kinds of pages: only column descriptions, these and rows, only rows.
+META_PAGES, MIX_PAGE, DATA_PAGE = (0, 0x400, 0x4000), 0x200, 0x100
+# A window holds about this much of a file, and a task several windows once there are many.
+WINDOW_BYTES = 1 << 20
+TASK_BYTES = 64 << 20
 
-METADATA_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("format", T.StringType()),
-        T.StructField("file_bytes", T.LongType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("n_columns", T.IntegerType()),
-        T.StructField("columns", T.ArrayType(T.StringType())),
-        T.StructField("column_types", T.ArrayType(T.StringType())),
-        T.StructField("error", T.StringType()),
-    ]
-)
+KINDS = {"string": T.StringType(), "date": T.DateType(), "timestamp": T.TimestampType(), "double": T.DoubleType()}
 
 
-def file_format(path: str) -> str | None:
-    """``xport`` or ``sas7bdat`` from the file name, else None."""
-    lower = path.lower()
-    for suffix, fmt in _SUFFIXES.items():
-        if lower.endswith(suffix):
-            return fmt
-    return None
+def sas_files(spark: SparkSession, path: str) -> DataFrame:
+    """The SAS files under ``path`` (a file, folder or glob of any file system) as ``path`` and ``content``."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    return reader.option("pathGlobFilter", "*.{sas7bdat,SAS7BDAT}").load(path).select("path", "content")
 
 
-def _local(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
+# ---------------------------------------------------------------------------
+# Layout, read by Spark expressions
 
 
-def list_sas_files(spark: SparkSession, path: str) -> DataFrame:
-    """SAS files under ``path`` (a file, folder or glob) as ``(path, file_bytes)``.
+def _number(at: str, size: int) -> str:
+    """SQL for the little-endian number in ``size`` bytes of ``content`` from the 0-based place ``at``."""
+    upper_first = ", ".join(f"substring(content, {at} + {i}, 1)" for i in range(size, 0, -1))
+    return f"CAST(conv(hex(concat({upper_first})), 16, 10) AS BIGINT)"
 
-    The listing reads file status only; the binary source never loads contents unless
-    its ``content`` column is selected.
-    """
-    listed = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.{xpt,XPT,xport,sas7bdat,SAS7BDAT}")
-        .load(path)
-        .select(F.col("path"), F.col("length").alias("file_bytes"))
-    )
-    return listed
 
+def with_layout(files: DataFrame) -> DataFrame:
+    """``files`` with the place and size of their pages.
 
-# ---------------------------------------------------------------------------
-# Headers
-# ---------------------------------------------------------------------------
+    Adds ``header`` and ``page`` (bytes of each), ``page_rows`` (rows of each page), ``front``
+    (pages that come before the first one with rows only) and ``error`` for content that is no
+    native SAS file or has lost its end; the others are null then.
+    """
+    steps = [
+        {"_sas": f"substring(content, 1, 32) = X'{MAGIC}' AND length(content) >= 288"},
+        # Files of 64-bit systems have a longer page head, and may have their sizes moved by 4 bytes.
+        {"_head": "IF(substring(content, 33, 1) = X'33', 32, 16)", "_moved": "IF(substring(content, 36, 1) = X'33', 4, 0)"},
+        {
+            "header": f"IF(_sas, {_number('196 + _moved', 4)}, NULL)",
+            "page": f"IF(_sas, {_number('200 + _moved', 4)}, NULL)",
+            "_pages": f"IF(_sas, {_number('204 + _moved', 4)}, NULL)",
+        },
+        {
+            "error": "CASE WHEN _sas IS NOT TRUE THEN 'not a native SAS file'"
+            " WHEN substring(content, 38, 1) <> X'01' THEN 'big-endian file'"
+            " WHEN page <= 0 OR _pages <= 0 OR length(content) <> header + page * _pages"
+            " THEN concat(length(content), ' bytes instead of ', header + page * _pages) END"
+        },
+        {"_from": "IF(error IS NULL, transform(sequence(0, _pages - 1), p -> header + p * page + _head), NULL)"},
+        {
+            "_heads": "transform(_from, at -> named_struct("
+            f"'kind', {_number('at', 2)} & 65280, 'blocks', {_number('at + 2', 2)}, 'described', {_number('at + 4', 2)}))"
+        },
+        {
+            "page_rows": f"transform(_heads, h -> CASE WHEN h.kind = {DATA_PAGE} THEN h.blocks"
+            f" WHEN h.kind = {MIX_PAGE} THEN h.blocks - h.described WHEN h.kind IN {META_PAGES} THEN 0 END)",
+            "front": f"CAST(coalesce(nullif(array_position(_heads.kind, {DATA_PAGE}), 0) - 1, _pages) AS INT)",
+        },
+        {"error": "IF(exists(page_rows, n -> n IS NULL OR n < 0), 'page of unknown kind', error)"},
+    ]
+    for step in steps:
+        files = files.withColumns({name: F.expr(sql) for name, sql in step.items()})
+    return files.drop("_sas", "_head", "_moved", "_pages", "_from", "_heads")
 
 
-def _column_type(fmt_name: str, is_char: bool) -> str:
-    if is_char:
-        return "string"
-    name = fmt_name.upper().rstrip("0123456789.")
-    if name.startswith(DATETIME_FORMATS):
-        return "timestamp"
-    if name.startswith(DATE_FORMATS):
-        return "date"
-    return "double"
-
-
-def _xport_columns(reader) -> tuple[list[str], list[str]]:
-    names, types = [], []
-    for field in reader.fields:
-        short = field["name"].decode("ascii", "replace").strip()
-        label = field["label"].decode("utf-8", "replace").strip()
-        names.append(label or short)
-        nform = field["nform"].decode("ascii", "replace").strip()
-        types.append(_column_type(nform, field["ntype"] == "char"))
-    return names, types
-
-
-def _sas7bdat_columns(reader) -> tuple[list[str], list[str]]:
-    names = [c.decode() if isinstance(c, bytes) else str(c) for c in reader.column_names]
-    types = []
-    for i, fmt in enumerate(reader.column_formats):
-        is_char = reader._column_types[i] == b"s"
-        types.append(_column_type(str(fmt or ""), is_char))
-    return names, types
-
-
-def read_header(path: str) -> dict:
-    """Format, row count and columns of one SAS file, from its header only."""
-    fmt = file_format(path)
-    local = _local(path)
-    if fmt == XPORT:
-        reader = pd.read_sas(local, format="xport", iterator=True)
-        try:
-            names, types = _xport_columns(reader)
-            return {"format": fmt, "n_rows": int(reader.nobs), "columns": names, "column_types": types}
-        finally:
-            reader.close()
-    if fmt == SAS7BDAT:
-        reader = pd.read_sas(local, format="sas7bdat", iterator=True, encoding="infer")
-        try:
-            names, types = _sas7bdat_columns(reader)
-            return {"format": fmt, "n_rows": int(reader.row_count), "columns": names, "column_types": types}
-        finally:
-            reader.close()
-    raise ValueError(f"not a SAS file name: {path}")
-
-
-def _metadata_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for path, size in zip(batch.column("path").to_pylist(), batch.column("file_bytes").to_pylist()):
-            try:
-                head = read_header(path)
-                rows.append(
-                    {
-                        "path": path,
-                        "format": head["format"],
-                        "file_bytes": size,
-                        "n_rows": head["n_rows"],
-                        "n_columns": len(head["columns"]),
-                        "columns": head["columns"],
-                        "column_types": head["column_types"],
-                        "error": None,
-                    }
-                )
-            except Exception as exc:
-                rows.append(
-                    {"path": path, "format": file_format(path), "file_bytes": size, "n_rows": None,
-                     "n_columns": None, "columns": None, "column_types": None, "error": f"{type(exc).__name__}: {exc}"}
-                )
-        yield pa.RecordBatch.from_pylist(rows, schema=_arrow_schema(METADATA_SCHEMA))
-
-
-def _arrow_schema(schema: T.StructType) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    return to_arrow_schema(schema)
-
-
-def sas_metadata(spark: SparkSession, path: str) -> DataFrame:
-    """One row per SAS file under ``path``: format, size, row count and columns, from headers.
-
-    Headers are read in tasks spread over the files; a file that cannot be read gets
-    its error message instead of failing the job.
-    """
-    files = list_sas_files(spark, path)
-    n_files = max(1, spark.sparkContext.defaultParallelism)
-    return files.repartition(n_files, "path").mapInArrow(_metadata_task, METADATA_SCHEMA)
+FRONT = "substring(content, 1, header + front * page)"
+ROWS = "aggregate({}, 0L, (a, b) -> a + b)"
 
 
 # ---------------------------------------------------------------------------
-# Row windows and decoding
-# ---------------------------------------------------------------------------
+# Headers
 
-WINDOW_SCHEMA = T.StructType(
+HEADER_SCHEMA = T.StructType(
     [
-        T.StructField("path", T.StringType()),
-        T.StructField("format", T.StringType()),
-        T.StructField("row_offset", T.LongType()),
-        T.StructField("row_limit", T.LongType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("n_columns", T.IntegerType()),
+        T.StructField("columns", T.ArrayType(T.StringType())),
+        T.StructField("column_types", T.ArrayType(T.StringType())),
+        T.StructField("error", T.StringType()),
     ]
 )
 
 
-def row_windows(metadata: DataFrame, window_rows: int) -> DataFrame:
-    """Row windows ``(path, format, row_offset, row_limit)`` covering every readable file in ``metadata``.
+def _open(data: bytes):
+    return pd.read_sas(io.BytesIO(data), format="sas7bdat", iterator=True, encoding="infer")
+
+
+def _describe(data: bytes, rows: int) -> dict:
+    with _open(data) as reader:
+        if reader.compression:
+            raise ValueError("compressed file")
+        if reader.row_count != rows:
+            raise ValueError(f"{rows} rows instead of {reader.row_count}")
+        kinds = []
+        for kind, form in zip(reader.read(0).dtypes, reader.column_formats):
+            is_time = str(form).upper().startswith("DATETIME")
+            kinds.append("string" if kind == object else "double" if kind.kind != "M" else "timestamp" if is_time else "date")
+        names = list(reader.column_names)
+    return {"n_rows": rows, "n_columns": len(names), "columns": names, "column_types": kinds}
+
+
+def sas_metadata(files: DataFrame) -> DataFrame:
+    """One row per file: its other columns, ``n_bytes``, row count, column names and types.
 
-    Transport files are cut every ``window_rows`` rows; a native data set is one window.
+    Only the header and the describing pages of a file reach Python. A file that can't be
+    read has its ``error`` instead.
     """
-    n = F.col("n_rows")
-    step = F.when(F.col("format") == XPORT, F.lit(window_rows)).otherwise(F.greatest(n, F.lit(1)))
-    offsets = F.when(n > 0, F.sequence(F.lit(0).cast("bigint"), n - 1, step.cast("bigint")))
-    return (
-        metadata.where(F.col("error").isNull() & (n > 0))
-        .select("path", "format", "n_rows", step.alias("_step"), F.explode(offsets).alias("row_offset"))
-        .select(
-            "path",
-            "format",
-            "row_offset",
-            F.least(F.col("_step").cast("bigint"), F.col("n_rows") - F.col("row_offset")).alias("row_limit"),
-        )
+    kept = [c for c in files.columns if c != "content"]
+    fronts = with_layout(files).selectExpr(
+        *kept, "CAST(length(content) AS BIGINT) AS n_bytes", "error AS _error", f"IF(error IS NULL, {FRONT}, NULL) AS _front",
+        f"{ROWS.format('page_rows')} AS _rows",
     )
+    schema = T.StructType(fronts.schema.fields[: len(kept) + 1] + HEADER_SCHEMA.fields)
+    found_schema = to_arrow_schema(HEADER_SCHEMA)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for error, front, rows in zip(*(batch.column(c).to_pylist() for c in ("_error", "_front", "_rows"))):
+                try:
+                    found.append({"error": error} if error else _describe(front, rows))
+                except Exception as problem:
+                    found.append({"error": f"{type(problem).__name__}: {problem}"})
+            described = pa.RecordBatch.from_pylist(found, schema=found_schema)
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept) + 1], *described.columns], schema.names)
 
-def _to_arrow_column(values: pd.Series, kind: str, field: T.StructField) -> pa.Array:
-    if kind == "string":
-        # A blank character value is SAS's missing value.
-        text = values.astype(object)
-        arr = pa.array(text.where(text.notna() & (text != ""), None), type=pa.string())
-    elif kind == "date":
-        days = pd.to_numeric(values, errors="coerce").to_numpy(dtype="float64")
-        ok = np.isfinite(days)
-        out = np.where(ok, np.floor(np.where(ok, days, 0.0)) - _EPOCH_SHIFT_DAYS, 0).astype("int32")
-        arr = pa.array(out, type=pa.date32(), mask=~ok)
-    elif kind == "timestamp":
-        secs = pd.to_numeric(values, errors="coerce").to_numpy(dtype="float64")
-        ok = np.isfinite(secs)
-        micros = np.rint(np.where(ok, secs, 0.0) * 1e6).astype("int64") - _EPOCH_SHIFT_DAYS * 86_400_000_000
-        arr = pa.array(micros, type=pa.timestamp("us", tz="UTC"), mask=~ok)
-    elif kind == "datetime64":
-        arr = pa.array(values, from_pandas=True)
-    else:
-        num = pd.to_numeric(values, errors="coerce").to_numpy(dtype="float64")
-        arr = pa.array(num, type=pa.float64(), mask=np.isnan(num))
-    target = _arrow_schema(T.StructType([field])).field(0).type
-    return arr if arr.type == target else arr.cast(target, safe=False)
-
-
-def _frame_to_batch(frame: pd.DataFrame, kinds: list[str], schema: T.StructType) -> pa.RecordBatch:
-    cols = []
-    by_name = dict(zip(frame.columns, kinds))
-    for field in schema.fields:
-        if field.name in by_name:
-            cols.append(_to_arrow_column(frame[field.name], by_name[field.name], field))
-        else:
-            cols.append(pa.nulls(len(frame), type=_arrow_schema(T.StructType([field])).field(0).type))
-    return pa.RecordBatch.from_arrays(cols, schema=_arrow_schema(schema))
-
-
-# First bytes of SAS missing numerics in transport files: ``.``, ``.A``-``.Z`` and ``._``.
-_MISSING_LEAD = np.array([0x2E, *range(0x41, 0x5B), 0x5F], dtype="uint8")
-
-
-def ibm_to_double(raw: np.ndarray) -> np.ndarray:
-    """IBM hexadecimal floats (``uint8`` rows of 2-8 big-endian bytes) as IEEE doubles.
-
-    A value is ``(-1)**sign * fraction * 16**(exponent - 64)`` with a 56-bit fraction;
-    all-zero bytes are 0.0 and SAS missing values are NaN.
+    return fronts.mapInArrow(run, schema)
+
+
+def common_schema(headers: DataFrame) -> T.StructType:
+    """All columns of the files described in ``headers``, in first-seen order, names told apart ignoring case.
+
+    A column with different types is text.
     """
-    n, width = raw.shape
-    full = np.zeros((n, 8), dtype="uint8")
-    full[:, :width] = raw
-    word = full.view(">u8").reshape(n).astype("uint64")
-    sign = (word >> np.uint64(63)).astype(bool)
-    exponent = ((word >> np.uint64(56)) & np.uint64(0x7F)).astype("int64")
-    fraction = (word & np.uint64(0x00FFFFFFFFFFFFFF)).astype("float64")
-    value = np.ldexp(fraction, (4 * (exponent - 64) - 56).astype("int32"))
-    value = np.where(sign, -value, value)
-    missing = np.isin(full[:, 0], _MISSING_LEAD) & ~full[:, 1:].any(axis=1)
-    value[missing] = np.nan
-    return value
-
-
-def _xport_layout(reader) -> list[tuple[str, str, int, int]]:
-    """Per column: name, kind, byte position in the record and byte width."""
-    names, kinds = _xport_columns(reader)
-    return [
-        (name, kind, int(field["npos"]), int(field["field_length"]))
-        for name, kind, field in zip(names, kinds, reader.fields)
-    ]
+    found: dict[str, T.StructField] = {}
+    for row in headers.select("columns", "column_types").distinct().sort("columns", "column_types").collect():
+        for name, kind in zip(row.columns or [], row.column_types or []):
+            known = found.setdefault(name.lower(), T.StructField(name, KINDS[kind]))
+            if known.dataType != KINDS[kind]:
+                found[name.lower()] = T.StructField(known.name, T.StringType())
+    return T.StructType(list(found.values()))
 
 
-def _decode_records(records: np.ndarray, layout, encoding: str) -> tuple[pd.DataFrame, list[str]]:
-    cols, kinds = {}, []
-    for name, kind, pos, width in layout:
-        block = records[:, pos : pos + width]
-        if kind == "string":
-            raw = np.ascontiguousarray(block).view(f"S{width}").reshape(len(records))
-            cols[name] = pd.Series([v.rstrip(b" \x00").decode(encoding, "replace") for v in raw], dtype=object)
-        else:
-            cols[name] = ibm_to_double(block)
-        kinds.append(kind)
-    return pd.DataFrame(cols), kinds
+# ---------------------------------------------------------------------------
+# Rows
 
 
-def read_window(path: str, fmt: str, row_offset: int, row_limit: int, chunk_rows: int, encoding: str):
-    """Yield ``(frame, kinds)`` chunks of rows ``[row_offset, row_offset + row_limit)`` of one file.
+def row_windows(files: DataFrame, window_bytes: int = WINDOW_BYTES) -> DataFrame:
+    """Cut readable files into row windows; a file without rows has none.
 
-    Transport records have a fixed width, so a window seeks to its first record and
-    decodes its rows straight from the bytes.
+    Each window keeps the other columns of its file and has ``data`` (all bytes that it takes
+    to decode it), ``skipped`` (rows of the describing pages, which come first in ``data`` but
+    belong to the first window), ``n_rows`` and ``first_row``, its place in the file.
     """
-    local = _local(path)
-    if fmt == XPORT:
-        reader = pd.read_sas(local, format="xport", iterator=True, encoding=encoding)
-        try:
-            layout = _xport_layout(reader)
-            start, width = reader.record_start, reader.record_length
-        finally:
-            reader.close()
-        with open(local, "rb") as fh:
-            fh.seek(start + row_offset * width)
-            left = row_limit
-            while left > 0:
-                n = min(chunk_rows, left)
-                buf = fh.read(n * width)
-                got = len(buf) // width
-                if got < n:
-                    raise OSError(f"{path} ends {left - got} rows before the count in its header")
-                records = np.frombuffer(buf[: got * width], dtype="uint8").reshape(got, width)
-                left -= got
-                yield _decode_records(records, layout, encoding)
-    else:
-        reader = pd.read_sas(local, format="sas7bdat", chunksize=chunk_rows, encoding=encoding)
-        try:
-            names, kinds = _sas7bdat_columns(reader)
-            kinds = ["datetime64" if k in ("date", "timestamp") else k for k in kinds]
-            for frame in reader:
-                frame.columns = names
-                yield frame, kinds
-        finally:
-            reader.close()
-
-
-def _scan_task(batches, *, schema: T.StructType, chunk_rows: int, encoding: str, with_file: bool):
-    for batch in batches:
-        for path, fmt, offset, limit in zip(
-            batch.column("path").to_pylist(),
-            batch.column("format").to_pylist(),
-            batch.column("row_offset").to_pylist(),
-            batch.column("row_limit").to_pylist(),
-        ):
-            for frame, kinds in read_window(path, fmt, offset, limit, chunk_rows, encoding):
-                if with_file:
-                    frame = frame.assign(sas_file=path)
-                    kinds = kinds + ["string"]
-                yield _frame_to_batch(frame, kinds, schema)
-
-
-def schema_from_header(head: dict) -> T.StructType:
-    types = {"string": T.StringType(), "date": T.DateType(), "timestamp": T.TimestampType(), "double": T.DoubleType()}
-    return T.StructType([T.StructField(n, types[k]) for n, k in zip(head["columns"], head["column_types"])])
+    kept = [c for c in files.columns if c != "content"]
+    laid = with_layout(files).withColumns(
+        {
+            "_step": F.expr(f"CAST(greatest(1, {int(window_bytes)} div page) AS INT)"),
+            "_front_rows": F.expr(ROWS.format("slice(page_rows, 1, front)")),
+            "_rows": F.expr(ROWS.format("page_rows")),
+        }
+    )
+    cut = laid.where("_rows > 0").selectExpr(
+        "*", "explode(sequence(front, greatest(front, size(page_rows) - 1), _step)) AS _first"
+    )
+    own = ROWS.format("slice(page_rows, _first + 1, _step)")
+    return cut.selectExpr(
+        *kept,
+        f"concat({FRONT}, substring(content, header + _first * page + 1, _step * page)) AS data",
+        "IF(_first = front, 0L, _front_rows) AS skipped",
+        f"{own} + IF(_first = front, _front_rows, 0L) AS n_rows",
+        f"IF(_first = front, 0L, {ROWS.format('slice(page_rows, 1, _first)')}) AS first_row",
+    )
+
+
+def _to_arrow(values: pd.Series, kind: pa.DataType) -> pa.Array:
+    if pa.types.is_date(kind) and values.dtype.kind == "f":
+        values = pd.to_datetime(values, unit="D", origin="1960-01-01")
+    return pa.array(values, from_pandas=True).cast(kind, safe=not pa.types.is_date(kind))
 
 
 def scan_sas(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | None = None,
-    *,
-    window_rows: int = 200_000,
-    chunk_rows: int = 50_000,
-    encoding: str = "utf-8",
-    with_file: bool = False,
+    files: DataFrame, schema: T.StructType | None = None, *, row_number: str | None = None, window_bytes: int = WINDOW_BYTES
 ) -> DataFrame:
-    """Read SAS files under ``path`` as one DataFrame, decoding row windows in parallel.
+    """All rows of all files, decoded in parallel row windows, after the other columns of ``files``.
 
-    ``schema`` names the columns to return and their types (columns a file lacks are
-    null); by default it is taken from the first file's header. With ``with_file``
-    the scan adds ``sas_file``, the path each row came from. A file that can't be read
-    stops the scan before any row is returned.
+    ``schema`` names the columns to return and their types; by default :func:`common_schema`.
+    A column that a file lacks is null. ``row_number`` names a column for the 0-based place of
+    a row in its file. A file that can't be read stops the scan before any row is returned.
     """
-    from functools import partial
-
-    metadata = cut_lineage(sas_metadata(spark, path))
-    damaged = metadata.where(F.col("error").isNotNull())
-    first_damaged = damaged.orderBy("path").select("path", "error").first()
-    if first_damaged is not None:
-        raise OSError(f"{damaged.count()} unreadable SAS files, first {first_damaged.path}: {first_damaged.error}")
-    windows = row_windows(metadata, window_rows)
-    if schema is None:
-        first = metadata.where(F.col("error").isNull()).orderBy("path").select("columns", "column_types").first()
-        if first is None:
-            raise FileNotFoundError(f"no readable SAS file under {path}")
-        schema = schema_from_header({"columns": first["columns"], "column_types": first["column_types"]})
-    if with_file:
-        schema = T.StructType(schema.fields + [T.StructField("sas_file", T.StringType())])
-    n_windows = windows.count()
-    # An explicit partition count keeps adaptive execution from packing the small
-    # window rows into one task: every window is decoded by its own task.
-    spread = windows.repartition(max(1, n_windows), "path", "row_offset")
-    task = partial(_scan_task, schema=schema, chunk_rows=chunk_rows, encoding=encoding, with_file=with_file)
-    return spread.mapInArrow(task, schema)
-
-
-__all__ = ["list_sas_files", "read_header", "row_windows", "sas_metadata", "scan_sas"]
+    headers = cut_lineage(sas_metadata(files))
+    damaged = headers.where("error IS NOT NULL").drop("columns", "column_types").head(3)
+    if damaged:
+        raise OSError(f"unreadable SAS files, such as {damaged}")
+    kept = [field for field in files.schema.fields if field.name != "content"]
+    place = [T.StructField(row_number, T.LongType())] if row_number else []
+    columns = (schema or common_schema(headers)).fields
+    out = T.StructType(kept + place + columns)
+    arrow = to_arrow_schema(out)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                data, skipped, n_rows, first = (batch.column(c)[i].as_py() for c in ("data", "skipped", "n_rows", "first_row"))
+                with _open(data) as reader:
+                    frame = reader.read(skipped + n_rows).iloc[skipped:]
+                if len(frame) != n_rows:
+                    raise OSError(f"{len(frame)} rows instead of {n_rows} from row {first}")
+                found = {name.lower(): frame[name] for name in frame.columns}
+                arrays = [pa.repeat(batch.column(c)[i], n_rows) for c in range(len(kept))]
+                arrays += [pa.array(range(first, first + n_rows), pa.int64())] * len(place)
+                for field in list(arrow)[len(arrays) :]:
+                    values = found.get(field.name.lower())
+                    arrays.append(pa.nulls(n_rows, field.type) if values is None else _to_arrow(values, field.type))
+                yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
+
+    # A fixed number of tasks, since adaptive execution would put small windows into one task
+    # although decoding them takes long.
+    n_bytes, most = headers.agg(F.sum("n_bytes"), F.sum(F.ceil(F.col("n_bytes") / window_bytes))).first()
+    tasks = max(n_bytes or 0, 1) // TASK_BYTES
+    tasks = max(1, min(most or 0, max(tasks, files.sparkSession.sparkContext.defaultParallelism)))
+    return row_windows(files, window_bytes).repartition(tasks).mapInArrow(run, out)

@@ -1,4 +1,4 @@
-"""Parquet sources: the exposure panel, its corrections feed and the factor catalog."""
+"""Parquet sources: the exposure panel, its corrections feed, the factor catalog and delivered SAS files."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql.utils import AnalysisException
 PANEL = "exposure_panel"
 CORRECTIONS = "panel_corrections"
 CATALOG = "factor_catalog"
+SAS_DELIVERIES = "sas_deliveries"
 
 
 def table_path(tables_dir: str, name: str) -> str:
