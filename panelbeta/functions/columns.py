@@ -105,9 +105,11 @@ def exposures_array(factors: Sequence[str]) -> Column:
 
 
 def position_of(name: str | Column, names: Sequence[str]) -> Column:
-    """0-based position of a name in a list; names outside the list map to len(names)."""
-    lookup = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
-    return F.coalesce(F.try_element_at(lookup, col(name)), F.lit(len(names)))
+    """0-based position of a name in a list, its first if it repeats; names outside the list map to len(names)."""
+    position = F.lit(len(names))
+    for i, n in reversed(list(enumerate(names))):
+        position = F.when(col(name) == n, i).otherwise(position)
+    return position
 
 
 def normalised_name(c: str | Column) -> Column:

@@ -8,6 +8,7 @@ it holds ``n`` rows that are all non-null.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -107,3 +108,31 @@ def trailing_means_long(
     return betas_long.withColumn(
         "trailing_mean", F.when(F.count("beta").over(w) == window, F.avg("beta").over(w))
     )
+
+
+def scorecard(
+    betas_long: DataFrame, factors: DataFrame, *, periods_per_year: int = spec.PERIODS_PER_YEAR, order_col: str = spec.DATE
+) -> DataFrame:
+    """Mean, volatility, t-statistic, total and worst drawdown of each factor's series.
+
+    ``betas_long`` has one row per period and factor, ``factors`` a ``factor`` column with the
+    factors to rate, each of which gets a row. The drawdown is the greatest fall of the running
+    sum below its highest earlier value, the start at 0 included.
+    """
+    upto = Window.partitionBy("factor").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    running = betas_long.withColumn("_sum", F.sum("beta").over(upto))
+    fall = F.greatest(F.lit(0.0), F.max("_sum").over(upto)) - F.col("_sum")
+    stats = running.withColumn("_fall", fall).groupBy("factor").agg(
+        F.count("*").alias("n_months"),
+        F.avg("beta").alias("mean"),
+        F.stddev_samp("beta").alias("_s"),
+        F.sum("beta").alias("total"),
+        F.max("_fall").alias("max_drawdown"),
+    )
+    rated = factors.join(stats, "factor", "left").na.fill(0, ["n_months"])
+    return rated.withColumns(
+        {
+            "volatility": math.sqrt(periods_per_year) * F.col("_s"),
+            "t_stat": F.when(F.col("_s") != 0, F.sqrt("n_months") * F.col("mean") / F.col("_s")),
+        }
+    ).drop("_s")

@@ -22,7 +22,7 @@ from typing import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -320,33 +320,39 @@ def controlled_fit(
     return controlled_wide(solved, keys, styles)
 
 
-def fitted_values(
-    rows: DataFrame,
-    betas: DataFrame,
-    keys: Sequence[str],
-    factors: Sequence[str],
-    *,
-    betas_col: str = "betas",
-    max_broadcast_keys: int = 200_000,
-) -> DataFrame:
-    """Attach ``fitted`` = exposures . betas of the row's key to every row (null-safe key join).
+def join_by_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, max_broadcast_keys: int = 200_000) -> DataFrame:
+    """``rows`` with the other columns of ``table``, which has one row per key; a null key is a key.
 
-    ``betas`` holds one row per key. It is broadcast only after its row count is
-    checked against ``max_broadcast_keys``; beyond that the join shuffles both
-    sides and relies on adaptive skew handling for hot keys.
+    ``table`` is broadcast only after its row count is checked against
+    ``max_broadcast_keys``; beyond that the join shuffles both sides and relies on adaptive
+    skew handling for hot keys. Rows without a match are dropped.
     """
     from panelbeta.session import cut_lineage
 
-    b = cut_lineage(betas.select(*[F.col(k).alias(f"_bk_{k}") for k in keys], F.col(betas_col).alias("_b")))
-    n_keys = b.count()
-    side = F.broadcast(b) if n_keys <= max_broadcast_keys else b
+    others = [c for c in table.columns if c not in keys]
+    side = cut_lineage(table.select(*[F.col(k).alias(f"_bk_{k}") for k in keys], *others))
+    if side.count() <= max_broadcast_keys:
+        side = F.broadcast(side)
     cond = None
     for k in keys:
         c = rows[k].eqNullSafe(side[f"_bk_{k}"])
         cond = c if cond is None else cond & c
-    joined = rows.join(side, cond, "inner")
-    fitted = None
-    for i, f in enumerate(factors):
-        term = F.col(f) * F.col("_b")[i]
-        fitted = term if fitted is None else fitted + term
-    return joined.withColumn("fitted", fitted).drop("_b", *[f"_bk_{k}" for k in keys])
+    return rows.join(side, cond, "inner").drop(*[f"_bk_{k}" for k in keys])
+
+
+def dot_product(factors: Sequence[str], vector: str) -> Column:
+    """Exposures times the array column ``vector``, both in the order of ``factors``."""
+    return F.expr(" + ".join(f"`{f}` * `{vector}`[{i}]" for i, f in enumerate(factors)))
+
+
+def fitted_values(
+    rows: DataFrame,
+    betas: DataFrame,
+    keys: Sequence[str],
+    factors: Sequence[str],
+    *,
+    betas_col: str = "betas",
+) -> DataFrame:
+    """Attach ``fitted`` = exposures . betas of the row's key to every row (null-safe key join)."""
+    joined = join_by_key(rows, betas.select(*keys, F.col(betas_col).alias("_b")), keys)
+    return joined.withColumn("fitted", dot_product(factors, "_b")).drop("_b")

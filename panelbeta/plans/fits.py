@@ -15,13 +15,15 @@ nonzero exposure in a month gets beta 0.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelbeta import spec
 from panelbeta.operators import regression as reg
+from panelbeta.operators import robust
 from panelbeta.operators.panel import regression_sample
 from panelbeta.operators.quality import require_schema
 from panelbeta.plans import sql_text as s
@@ -205,6 +207,50 @@ def betas_by_date_and_country(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+SEGMENTS = {"all": "true", "us": "aci_us = 1", "usmc": "aci_usmc = 1"}
+
+
+def betas_by_segment(
+    spark: SparkSession,
+    tables_dir: str,
+    out_path: str | None = None,
+    *,
+    country: str | None = spec.DEFAULT_COUNTRY,
+    segments: Mapping[str, str | Column] = SEGMENTS,
+) -> DataFrame:
+    """Fit the monthly 62-factor betas of several segments in one scan and write them as a table.
+
+    ``segments`` names conditions on panel columns (SQL text or columns). A row counts in
+    every segment whose condition is true for it, so segments may overlap.
+    """
+    conditions = [F.expr(c) if isinstance(c, str) else c for c in segments.values()]
+    named = F.array(*(F.when(c, F.lit(name)) for name, c in zip(segments, conditions)))
+    rows = load_sample(spark, tables_dir, country=country).withColumn("segment", F.explode(F.array_compact(named)))
+    keys = ["segment", "date"]
+    path = out_path or job_path(spark, "betas_by_segment", tables_dir)
+    write_table(long_betas(multivariate_solution(rows, keys), keys), path, sort_by=["segment", "date", "position"])
+    return read_parquet(spark, path).select("segment", *LONG_COLUMNS)
+
+
+def huber_by_date(sample: DataFrame, k: float = 1.345) -> DataFrame:
+    """The default estimator of :func:`robust_betas_by_date`: Huber's, on returns in units of monthly risk."""
+    return robust.huber_fit(
+        sample.withColumn("_scale", F.lit(math.sqrt(spec.PERIODS_PER_YEAR)) / F.abs(spec.RISK)), [spec.DATE], spec.FACTORS, k=k
+    )
+
+
+def robust_betas_by_date(
+    spark: SparkSession, tables_dir: str, estimator: Callable[[DataFrame], DataFrame] = huber_by_date
+) -> DataFrame:
+    """Monthly 62-factor betas that extreme returns don't drive (date, n_obs, objective, betas).
+
+    ``estimator`` takes the regression sample and returns these columns, one row per date.
+    The default weighs a return by its square up to ``k`` monthly standard deviations from
+    the fit, and beyond only by its size.
+    """
+    return estimator(load_sample(spark, tables_dir)).select("date", "n_obs", "objective", "betas")
+
+
 def residual_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sample row: fitted return under its month's betas and the residual (specific) return."""
     sample = load_sample(spark, tables_dir)

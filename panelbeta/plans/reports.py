@@ -6,12 +6,14 @@ mean / Sharpe summary and ``trailing_position`` the trailing-mean chart series.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelbeta import spec
+from panelbeta.functions.columns import position_of
 from panelbeta.operators import analytics as an
 from panelbeta.operators import regression as reg
 from panelbeta.plans.fits import controlled_long, load_sample, long_betas
@@ -26,6 +28,22 @@ def factor_summary_multivariate(spark: SparkSession, tables_dir: str) -> DataFra
     return an.factor_summary(long_betas(solved), an.catalog_list(catalog, "summary_position"))
 
 
+def factor_scorecard(spark: SparkSession, tables_dir: str, first: Sequence[str] | None = None) -> DataFrame:
+    """Rate all catalog factors by their monthly 62-factor betas, those of the list ``first`` at the top in its order.
+
+    By default the list is the catalog's summary list. ``position`` is a factor's place in the
+    list, or the list's length for the others, which follow in catalog order. Without any
+    month all factors remain, with no values.
+    """
+    catalog = read_catalog(spark, tables_dir)
+    names = an.catalog_names(catalog, "summary_position") if first is None else list(first)
+    betas = long_betas(reg.solve(reg.fit_state(load_sample(spark, tables_dir), ["date"], spec.FACTORS)))
+    factors = catalog.select("factor", F.col("position").alias("_catalog"), position_of("factor", names).alias("position"))
+    rated = an.scorecard(betas.where("date is not null").select("date", "factor", "beta"), factors)
+    columns = ("factor", "position", "n_months", "mean", "volatility", "t_stat", "total", "max_drawdown")
+    return rated.orderBy("position", "_catalog").select(*columns)
+
+
 def _controlled_wide_from_state(state: reg.FitState) -> DataFrame:
     return reg.controlled_wide(reg.solve(state, reg.controlled_models()), ["date"])
 
