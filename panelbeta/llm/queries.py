@@ -28,6 +28,7 @@ from panelbeta.llm import (
     urls,
 )
 from panelbeta.llm.neighbours import BUCKET, GUEST, PLACE, in_order
+from panelbeta.llm.samples import bounded_sample
 from panelbeta.session import shared_path
 from panelbeta.sources.tables import read_table
 
@@ -132,8 +133,10 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents that the chain of quality and toxicity models takes for toxic."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("good"), "toxic")
-    chain = toxicity.train(docs.join(labels, "doc_id"), ["good", "toxic"])
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("good"), "toxic").dropna()
+    # The sample is drawn from the labels, so that only the texts it needs leave their tasks.
+    chosen = F.broadcast(bounded_sample(labels, "doc_id", toxicity.MAX_ROWS))
+    chain = toxicity.train(docs.join(chosen, "doc_id"), ["good", "toxic"])
     return toxicity.score(docs, chain).where(F.col("p_toxic") >= TOXIC_CHANCE).select("doc_id", "p_toxic", "p_good")
 
 

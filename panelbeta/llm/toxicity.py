@@ -6,7 +6,8 @@ later model learns how far the earlier ones can be trusted on texts they haven't
 
 A text is described by the beginnings, the ending and the whole of its words, each present
 or not: one abusive word counts the same in a short and in a very long text, and its
-inflected forms share features.
+inflected forms share features. Runs without blanks are cut after every 16 characters, so
+that all of a text is read in languages without blanks, too.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from panelbeta.llm.samples import bounded_sample
 
 BITS = 20
 PREFIXES = range(3, 9)
-WHOLE = 16
+# Characters of a word, and the most bytes that they take.
+LONGEST = 16
+WHOLE = 4 * LONGEST
 SUFFIX = 3
 FOLDS = 4
 # Features that each category's model may use, chosen by their association with the label.
@@ -33,6 +36,8 @@ SELECTED = 1 << 13
 LEAST_TEXTS = 4
 # Text split into words at once.
 SLICE_BYTES = 8 << 20
+# Labelled rows that a chain learns from.
+MAX_ROWS = 12000
 PENALTY = ftrl.Penalty(alpha=1.0, l1=2.0)
 
 
@@ -43,7 +48,8 @@ def words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
     at = 0
     while at < len(texts):
         upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, "right")))
-        split = pc.ascii_split_whitespace(texts.slice(at, upto - at))
+        short = pc.replace_substring_regex(texts.slice(at, upto - at), rf"[^\s]{{{LONGEST}}}", r"\0 ")
+        split = pc.ascii_split_whitespace(short)
         coded = split.flatten().dictionary_encode()
         row = np.repeat(np.arange(at, upto), pc.list_value_length(split).to_numpy())
         yield row, coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
@@ -169,7 +175,7 @@ def _fit_chain(rows: list[np.ndarray], labels: np.ndarray) -> Iterator[tuple[np.
             before = np.column_stack([before, chances])
 
 
-def train(labelled: DataFrame, categories: list[str], max_rows: int = 12000) -> ToxicityChain:
+def train(labelled: DataFrame, categories: list[str], max_rows: int = MAX_ROWS) -> ToxicityChain:
     """Learn the 0/1 columns ``categories``, in chain order, from rows with ``doc_id`` and ``text``.
 
     Rows with a null text or label are unused. The chain is fitted in one task on about

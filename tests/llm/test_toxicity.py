@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from panelbeta.llm import toxicity
 
 
@@ -40,3 +43,12 @@ def test_odd_rows_and_empty_tables(spark):
     assert max(r.p_toxic for r in got if r.doc_id == 3) > 0.5
     empty = spark.createDataFrame([], schema)
     assert toxicity.score(empty, toxicity.train(empty, ["toxic"])).count() == 0
+
+
+def test_words_are_read_to_their_end():
+    def slots(text):
+        return set(np.concatenate(toxicity._rows(pa.array([text]))).tolist())
+
+    long = "a" * 20
+    assert slots(long + "insult" + "xyz") != slots(long + "flower" + "xyz")
+    assert slots("\u4e00" * 500 + "\u4e8c" + "\u4e00" * 500) != slots("\u4e00" * 1001)
