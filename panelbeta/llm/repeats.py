@@ -3,6 +3,8 @@
 Sorting all suffixes only as deep as the threshold puts equal windows of that length next
 to each other. The passes go from coarse to fine digits and drop what stands alone early:
 
+0. Texts are dealt to tasks by their lowest-hashed n-gram, so near copies mostly meet in one
+   task, which then sends what they share only once.
 1. Whole copies of an earlier document are settled by a digest. In the other texts, every
    window is represented by the lowest-hashed n-gram inside it. Its hash is the most
    significant digit; digits that occur once in the corpus end here. The survivors are kept
@@ -22,6 +24,7 @@ over all tasks.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,12 +36,15 @@ from pyspark.sql import functions as F
 
 from panelbeta.llm.bytescan import Piece, Runs, mixed, pieces, window_hashes, window_runs
 from panelbeta.llm.sizes import broadcast_if_small, without_documents
-from panelbeta.session import cut_lineage
+from panelbeta.session import cut_lineage, shared_path
 
 # Bits of the table of repeated digits: 2**28 bits are 32 MB.
 TABLE_BITS = 28
 # Removed ranges are sent to every task below this size, else joined by a shuffle.
 BROADCAST_BYTES = 32 << 20
+# Text whose strings a task reduces and sends at once, and strings that are sorted at once.
+SENT_BYTES = 4 << 20
+SORTED_BYTES = 1 << 20
 # A digit with more different strings than this has its windows compared one by one.
 MOST_STRINGS = 1 << 14
 
@@ -65,9 +71,32 @@ def _buckets(docs: DataFrame) -> int:
     return 1 << min(16, max(6, (2 * partitions - 1).bit_length()))
 
 
-def _string_buckets(docs: DataFrame) -> int:
-    """Buckets for whole strings, which take far more memory than their digits."""
-    return min(1 << 16, 8 * _buckets(docs))
+def _string_buckets(n_bytes: int) -> int:
+    """Buckets for whole strings, so many that each holds about ``SORTED_BYTES`` if all texts repeat."""
+    return 1 << max(6, (n_bytes // SORTED_BYTES).bit_length())
+
+
+def _near_copies_together(docs: DataFrame, width: int) -> DataFrame:
+    """``docs`` dealt to tasks by the lowest n-gram hash of each text, as a stored table.
+
+    Adaptive execution splits a very large group of copies over several tasks.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram = _gram(width)
+        for batch in batches:
+            lowest = np.full(batch.num_rows, np.iinfo(np.uint64).max, np.uint64)
+            for piece in pieces(batch.column(1), gram - 1):
+                hashes = window_hashes(piece.data, gram)
+                for row, start, end in zip(piece.row, piece.start, piece.end):
+                    if end - start >= gram:
+                        lowest[row] = min(lowest[row], hashes[start : end - gram + 1].min())
+            yield batch.append_column("lowest", pa.array(lowest.view(np.int64)))
+
+    dealt = docs.mapInArrow(run, "doc_id long, text string, lowest long").hint("rebalance", "lowest")
+    path = shared_path(docs.sparkSession, "texts_by_likeness", uuid.uuid4().hex)
+    dealt.sortWithinPartitions("lowest").select("doc_id", "text").write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema("doc_id long, text string").parquet(path)
 
 
 def _grouped(bucket: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
@@ -182,10 +211,23 @@ def _strings(docs: DataFrame, width: int, digits: Broadcast, buckets: int) -> Da
     """Distinct strings of each batch with surviving digits, packed by bucket."""
     top = buckets.bit_length() - 1
 
+    def packed(found: list[tuple]) -> pa.RecordBatch:
+        strings, bucket, low, high, size, text = map(np.concatenate, zip(*found))
+        start = np.cumsum(size) - size
+        rows, low, high = _distinct(strings, low, high)
+        bucket, size, start = bucket[rows], size[rows], start[rows]
+        order, spans = _grouped(bucket, buckets)
+        out = []
+        for b, i, j in spans:
+            own = order[i:j]
+            joined = _slices(text, start[own], size[own]).tobytes()
+            out.append((b, low[own].tobytes(), high[own].tobytes(), size[own].astype(np.uint32).tobytes(), joined))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["bucket", "low", "high", "size", "bytes"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            found = []
             for piece in pieces(batch.column(1), width - 1):
                 runs, _, strings = _survivors(piece, width, digits.value)
                 if len(strings):
@@ -194,19 +236,12 @@ def _strings(docs: DataFrame, width: int, digits: Broadcast, buckets: int) -> Da
                     size = runs.last[rows] - runs.first[rows] + width
                     text = _slices(piece.data, runs.first[rows], size)
                     found.append((strings[rows], (runs.anchor[rows] >> np.uint64(64 - top)).astype(np.int64), low, high, size, text))
-            if not found:
-                continue
-            strings, bucket, low, high, size, text = map(np.concatenate, zip(*found))
-            start = np.cumsum(size) - size
-            rows, low, high = _distinct(strings, low, high)
-            bucket, size, start = bucket[rows], size[rows], start[rows]
-            order, spans = _grouped(bucket, buckets)
-            out = []
-            for b, i, j in spans:
-                own = order[i:j]
-                packed = _slices(text, start[own], size[own]).tobytes()
-                out.append((b, low[own].tobytes(), high[own].tobytes(), size[own].astype(np.uint32).tobytes(), packed))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["bucket", "low", "high", "size", "bytes"])
+                    held += len(text)
+                if held > SENT_BYTES:
+                    yield packed(found)
+                    found, held = [], 0
+        if found:
+            yield packed(found)
 
     return docs.mapInArrow(run, "bucket long, low binary, high binary, size binary, bytes binary")
 
@@ -303,13 +338,14 @@ def repeated_ranges(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     everything = narrow.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
     # A later copy is covered from end to end and shows nothing that its first copy doesn't.
     copies = _later_copies(everything)
-    narrow = without_documents(everything, copies)
+    narrow = _near_copies_together(without_documents(everything, copies), min_bytes)
+    n_bytes = narrow.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     found = _repeated_digits(narrow, min_bytes)
     digits = spark.sparkContext.broadcast(found)
     if len(found.crowded):
         found = found._replace(crowded=_crowded(narrow, min_bytes, digits))
         digits = spark.sparkContext.broadcast(found)
-    earliest = _earliest(_strings(narrow, min_bytes, digits, _string_buckets(docs)), min_bytes)
+    earliest = _earliest(_strings(narrow, min_bytes, digits, _string_buckets(n_bytes)), min_bytes)
     hits = _occurrences(narrow, min_bytes, digits).join(earliest, "string").where("lowest < doc_id")
     spans = hits.select("doc_id", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + min_bytes).alias("end"))
     if len(found.crowded):
