@@ -58,7 +58,6 @@ def huber_fit(
         parabolas = at.withColumn("_w", F.col("_s") * F.col("_s") * curve).withColumn("_t", slope / curve / F.col("_s"))
         steps = solve(fit_state(parabolas, keys, factors, target="_t", weight="_w"))
         tried = join_by_key(open_groups, steps.select(*keys, F.col("betas").alias("step")), keys)
-        tried = cut_lineage(tried)
 
         moved = F.col("_s") * dot_product(factors, "step")
         at = join_by_key(rows, tried.select(*keys, "betas", "step"), keys).withColumn("_z", z).withColumn("_m", moved)
