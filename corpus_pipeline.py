@@ -1,6 +1,8 @@
 """Preparation of a text corpus for language-model training, stage by stage.
 
-Each stage works on the documents that the one before it kept. The table between two
+Each stage works on the documents that the one before it kept. Rows without an id stay until
+packing, repeated rows are treated like copies, an empty table gives an empty result, and all
+columns of ``documents`` are carried up to the last stage. The table between two
 stages is written to shared storage, so a stage never runs again because a later one
 lost an executor.
 """
@@ -18,11 +20,15 @@ from panelbeta.llm.sizes import without_documents
 from panelbeta.session import shared_path
 from panelbeta.sources.tables import read_table
 
+# Below this chance a text is as good as in no known language.
+LEAST_CHANCE = 0.4
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language, such as empty texts and symbols."""
+    """Drop documents without letters and those whose most likely language has a chance below ``LEAST_CHANCE``."""
     found = language.identify(docs.select("doc_id", "text"), language.train(docs))
-    return without_documents(docs, found.where(F.col("lang_pred") == language.UNKNOWN))
+    rejected = (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_CHANCE)
+    return without_documents(docs, found.where(rejected))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,11 +40,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 bytes and more that an earlier document holds already.
 
-    Characters that a cut has split are left out as well.
+    Characters that a cut has split are left out as well. U+FFFF, which no text may hold,
+    stands in for replacement characters of the text itself meanwhile.
     """
     carried = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
     cut = repeats.remove_repeats(docs, 50, carried)
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    own = F.replace(F.col("kept").cast("string"), F.lit("\ufffd"), F.lit("\uffff"))
+    whole = F.replace(F.replace(F.make_valid_utf8(own), F.lit("\ufffd"), F.lit("")), F.lit("\uffff"), F.lit("\ufffd"))
     text = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(whole)
     return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
