@@ -37,12 +37,13 @@ _ORDERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93,
 _PHRASE = 16
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/><]*)((?:[^<>"']+|"[^"]*"|'[^']*')*+)>""", re.DOTALL
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 # Elements whose content is program code or no text at all, up to their end tag.
 _RAW = frozenset("script style noscript template textarea title iframe object svg math".split())
+_RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.IGNORECASE) for name in _RAW}
 # Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that are never part of an article, and words in class, id or role that say the same.
@@ -68,6 +69,11 @@ class Block(NamedTuple):
     token: int
 
 
+def _names(attributes: str) -> set[str]:
+    """Whole class names, id and role of an element."""
+    return set(" ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split())
+
+
 def _words(attributes: str) -> set[str]:
     found = " ".join("".join(m) for m in _NAMES.findall(attributes))
     return set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", found).lower()))
@@ -80,10 +86,11 @@ def _token(*parts: str) -> int:
 def read_page(page: str) -> tuple[list[Block], Counter]:
     """Blocks of visible text outside side matter, and how often each tag token occurs."""
     blocks, tags = [], Counter()
-    # Open elements: name, whether side matter, whether part of the article, path of containers.
-    stack: list[tuple[str, bool, bool, str]] = [("", False, False, "")]
+    # Open elements: name, whether side matter, whether part of the article, path of containers, and
+    # whether it is side matter only for being in a form.
+    stack: list[tuple[str, bool, bool, str, bool]] = [("", False, False, "", False)]
     pending: list[str] = []
-    at, raw = 0, ""
+    at = 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pending)).split())
@@ -91,18 +98,17 @@ def read_page(page: str) -> tuple[list[Block], Counter]:
         if text and not stack[-1][1]:
             blocks.append(Block(text, stack[-1][2], _token(stack[-1][3], text)))
 
-    for mark in _MARKUP.finditer(page):
-        if not raw:
-            pending.append(page[at : mark.start()])
+    while mark := _MARKUP.search(page, at):
+        pending.append(page[at : mark.start()])
         at = mark.end()
         name = (mark[2] or "").lower()
-        if not name or raw and not (mark[1] and name == raw):
-            continue
-        if raw:
-            raw = ""
+        if not name:
             continue
         if name in _RAW:
-            raw = "" if mark[1] or mark[3].endswith("/") else name
+            # Its content is no markup, whatever it looks like, so only its end tag is sought.
+            if not mark[1] and not mark[3].endswith("/"):
+                end = _RAW_END[name].search(page, at)
+                at = end.end() if end else len(page)
             continue
         if name not in _INLINE:
             flush()
@@ -114,17 +120,25 @@ def read_page(page: str) -> tuple[list[Block], Counter]:
                     del stack[depth:]
                     break
         elif name not in _VOID:
-            _, side, main, path = stack[-1]
+            _, side, main, path, in_form = stack[-1]
             words = _words(mark[3]) if "=" in mark[3] else set()
             main = main or name in _MAIN or bool(words & _MAIN_WORDS)
-            # A header inside the article holds its title; elsewhere it is the site's.
-            side = side or name in _SIDE or bool(words & _SIDE_WORDS) and name not in ("html", "body") or name == "header" and not main
+            if name in _MAIN:
+                # The article may stand in a form around the page, and only a whole class name makes it side matter.
+                side = side and not in_form or bool(_names(mark[3]) & _SIDE_WORDS)
+                in_form = False
+            elif not side:
+                # A header inside the article holds its title; elsewhere it is the site's.
+                told = bool(words & _SIDE_WORDS) and name not in ("html", "body")
+                side = name in _SIDE or told or name == "header" and not main
+                in_form = name == "form" and not told
+            else:
+                in_form = in_form and name not in _SIDE and not words & _SIDE_WORDS
             if name not in _INLINE and name != "p":
                 path = f"{path}/{name}"
-            stack.append((name, side, main, path))
+            stack.append((name, side, main, path, in_form))
             tags[_token(path, f"<{name}>")] += 1
-    if not raw:
-        pending.append(page[at:])
+    pending.append(page[at:])
     flush()
     return blocks, tags
 

@@ -1,5 +1,8 @@
 """Main text of made-up pages, with and without a template to learn from."""
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from panelbeta.llm import html_text
@@ -53,3 +56,26 @@ def test_near_copies_keep_their_text(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "page_id long, host string, html string")
     assert html_text.extract(empty, F.col("host")).count() == 0
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<script>if(a<b){x=1}</script><p>Text</p>",
+        "<script>if(a<b && c>d){s='<p>'}</SCRIPT ><p>Text</p><script>open",
+        '<main class="content has-sidebar"><p>Text</p></main>',
+        '<article class="share-price"><p>Text</p></article>',
+        '<form id="page"><nav>Menu</nav><input><div><article><p>Text</p></article></div><p>Hint</p></form>',
+        '<article><p>Text</p></article><div class="comments"><article>Me too</article></div><article class="comment">No</article>',
+        '<form><div class="comment-list"><article>Me too</article></div></form><p>Text</p>',
+    ],
+)
+def test_articles_survive_scripts_and_wrappers(page):
+    assert [b.text for b in html_text.read_page(page)[0]] == ["Text"]
+
+
+def test_reading_time_grows_with_length():
+    started = time.perf_counter()
+    html_text.read_page("<a " * 200_000)
+    html_text.read_page("<p>a" * 200_000)
+    assert time.perf_counter() - started < 20
