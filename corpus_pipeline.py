@@ -40,13 +40,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 bytes and more that an earlier document holds already.
 
-    Characters that a cut has split are left out as well. U+FFFF, which no text may hold,
-    stands in for replacement characters of the text itself meanwhile.
+    Characters that a cut has split are left out as well, and so are replacement characters
+    (U+FFFD) of a text that loses a passage.
     """
     carried = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
     cut = repeats.remove_repeats(docs, 50, carried)
-    own = F.replace(F.col("kept").cast("string"), F.lit("\ufffd"), F.lit("\uffff"))
-    whole = F.replace(F.replace(F.make_valid_utf8(own), F.lit("\ufffd"), F.lit("")), F.lit("\uffff"), F.lit("\ufffd"))
+    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     text = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(whole)
     return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
