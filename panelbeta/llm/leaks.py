@@ -9,7 +9,7 @@ bound are dropped and the rest is aligned within the band.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,10 @@ Q = 8
 BLOCK_BYTES = 8 << 20
 # Longer passages are searched in consecutive segments of this many bytes.
 SEGMENT_BYTES = 4096
+# Shared q-grams are counted in slices of about this many entries.
+SLICE = 1 << 19
+# Runs of one repeated character are counted as a whole, up to this many places of the text.
+RUN = 256
 
 
 def _fold() -> np.ndarray:
@@ -41,9 +45,9 @@ FOLD = _fold()
 
 class Passages(NamedTuple):
     """Segments of passages: number of the passage, folded bytes, size, edits allowed, shared
-    q-grams needed, and their q-grams in hash order with segment and place.
+    q-grams needed, and their q-grams in hash order with segment, place and repeats.
 
-    ``known`` tells by the top bits of a hash whether any segment may hold the q-gram.
+    A q-gram repeats at neighbouring places only within a run of one character. ``known`` tells by the top bits of a hash whether any segment may hold the q-gram.
     """
 
     item: list[int]
@@ -56,6 +60,14 @@ class Passages(NamedTuple):
     grams: np.ndarray
     owner: np.ndarray
     place: np.ndarray
+    repeats: np.ndarray
+
+
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First index and length of the runs of neighbours that agree in all columns (not empty)."""
+    change = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    first = np.concatenate([[0], np.flatnonzero(change) + 1])
+    return first, np.diff(first, append=len(columns[0]))
 
 
 def passages(texts: list[str], max_edits: float) -> Passages:
@@ -77,11 +89,13 @@ def passages(texts: list[str], max_edits: float) -> Passages:
     grams = np.concatenate(hashes)
     owner = np.repeat(np.arange(len(data)), [len(h) for h in hashes])
     place = np.concatenate([np.arange(len(h)) for h in hashes])
+    first, repeats = _runs(grams, owner)
+    grams, owner, place = grams[first], owner[first], place[first]
     order = np.argsort(grams, kind="stable")
     bits = max(20, (8 * len(grams)).bit_length())
     known, shift = np.zeros(1 << bits, bool), np.uint64(64 - bits)
     known[(grams >> shift).astype(np.int64)] = True
-    return Passages(item, data, size, budget, size - Q + 1 - budget * Q, known, shift, grams[order], owner[order], place[order])
+    return Passages(item, data, size, budget, size - Q + 1 - budget * Q, known, shift, grams[order], owner[order], place[order], repeats[order])
 
 
 def _expanded(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,33 +105,66 @@ def _expanded(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.repeat(np.arange(len(size)), size), np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + size, size)
 
 
-def candidates(piece: Piece, known: Passages) -> np.ndarray:
-    """Text part, passage and first diagonal of every band that meets its passage's bound."""
+def _slices(size: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbours whose sizes add up to about ``SLICE``."""
+    ends = np.flatnonzero(np.diff(np.cumsum(size) // SLICE)) + 1
+    return zip([0, *ends.tolist()], [*ends.tolist(), len(size)])
+
+
+def _summed(keys: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different key with the sum of its counts."""
+    order = np.argsort(keys, kind="stable")
+    first, _ = _runs(keys[order])
+    return keys[order][first], np.add.reduceat(count[order], first)
+
+
+def candidates(piece: Piece, known: Passages) -> Iterator[tuple[int, int, int]]:
+    """Text part, passage and first diagonal of every band that meets its passage's bound.
+
+    A band counts the places of the passage whose q-gram the text has on one of its diagonals.
+    Counts are kept only for bands that the rest of the text can still add to.
+    """
     hashes = window_hashes(FOLD[piece.data], Q)
     at = np.flatnonzero(known.known[(hashes >> known.shift).astype(np.int64)])
     first, last = (np.searchsorted(known.grams, hashes[at], side) for side in ("left", "right"))
-    real = last > first
-    at, first, last = at[real], first[real], last[real]
     part = np.searchsorted(piece.end, at, "right")
-    inside = at + Q <= piece.end[part]
-    at, part, first, last = at[inside], part[inside], first[inside], last[inside]
-    which, gram = _expanded(first, last)
-    owner = known.owner[gram]
-    # Diagonals count from the passage's length before the part, so they are never negative.
-    diagonal = at[which] - piece.start[part[which]] - known.place[gram] + known.size[owner]
-    width = known.budget[owner] + 1
-    band = diagonal // width
-    # A band covers two widths; every diagonal lies in two bands, so any k + 1 neighbours share one.
-    keys = np.concatenate([band, np.maximum(band - 1, 0)])
-    part, owner = np.tile(part[which], 2), np.tile(owner, 2)
-    both = (part * len(known.data) + owner) << 32 | keys
-    both = np.delete(both, np.flatnonzero(band == 0) + len(band))
-    keys, count = np.unique(both, return_counts=True)
-    part, owner = np.divmod(keys >> 32, len(known.data))
-    enough = count >= known.least[owner]
-    band = (keys & 0xFFFFFFFF)[enough]
-    owner = owner[enough]
-    return np.stack([part[enough], owner, band * (known.budget[owner] + 1) - known.size[owner]], axis=1)
+    real = (last > first) & (at + Q <= piece.end[np.minimum(part, len(piece.end) - 1)])
+    at, part, first, last = at[real], part[real], first[real], last[real]
+    if not len(at):
+        return
+    run, length = _runs(hashes[at], part, at - np.arange(len(at)), at // RUN)
+    part, first, last = part[run], first[run], last[run]
+    at = at[run] - piece.start[part]
+    keys = count = np.empty(0, np.int64)
+    for low, high in _slices(last - first):
+        pair, gram = _expanded(first[low:high], last[low:high])
+        pair += low
+        owner = known.owner[gram]
+        width, size = known.budget[owner] + 1, known.size[owner]
+        # Diagonals count from the passage's length before the part, so they are never negative.
+        # A band covers two widths; every diagonal lies in two bands, so any k + 1 neighbours share one.
+        lowest = (at[pair] - known.place[gram] - known.repeats[gram] + 1 + size) // width - 1
+        highest = (at[pair] + length[pair] - 1 - known.place[gram] + size) // width
+        lowest = np.maximum(lowest, 0)
+        for left, right in _slices(highest + 1 - lowest):
+            which, band = _expanded(lowest[left:right], highest[left:right] + 1)
+            which += left
+            text, place = at[pair[which]], known.place[gram[which]]
+            # Place of the passage that meets the text's first place on the band's first diagonal.
+            meets = text + size[which] - band * width[which]
+            until = np.minimum(place + known.repeats[gram[which]], meets + length[pair[which]])
+            shared = until - np.maximum(place, meets - 2 * width[which] + 1)
+            both = (part[pair[which]] * len(known.data) + owner[which]) << 32 | band
+            keys, count = _summed(np.concatenate([keys, both]), np.concatenate([count, shared]))
+        found, owner = np.divmod(keys >> 32, len(known.data))
+        band, width = keys & 0xFFFFFFFF, known.budget[owner] + 1
+        if high < len(at):
+            ended = (found < part[high]) | ((band + 2) * width - 1 - Q < at[high])
+        else:
+            ended = np.ones(len(keys), bool)
+        enough = ended & (count >= known.least[owner])
+        yield from zip(found[enough].tolist(), owner[enough].tolist(), (band * width - known.size[owner])[enough].tolist())
+        keys, count = keys[~ended], count[~ended]
 
 
 def align(text: np.ndarray, passage: np.ndarray, budget: int) -> tuple[int, int]:
@@ -129,6 +176,9 @@ def align(text: np.ndarray, passage: np.ndarray, budget: int) -> tuple[int, int]
     exact = text.tobytes().find(passage.tobytes())
     if exact >= 0:
         return 0, exact + len(passage)
+    # An edit spoils one byte of the passage at most; the others must occur in the text as often.
+    if np.minimum(np.bincount(text, minlength=256), np.bincount(passage, minlength=256)).sum() < len(passage) - budget:
+        return budget + 1, 0
     width = 2 * (budget + 1)
     padded = np.zeros(len(passage) + width, np.int64) - 1
     padded[: min(len(text), len(padded))] = text[: len(padded)]
@@ -149,12 +199,18 @@ def _matches(piece: Piece, known: Passages) -> Iterator[tuple[int, int, int, int
     """Row, number of the passage, first and last byte and edits of verified matches in a piece."""
     data = FOLD[piece.data]
     done: set[tuple[int, int, int]] = set()
-    for part, owner, diagonal in candidates(piece, known).tolist():
+
+    @lru_cache(4096)
+    def aligned(text: bytes, owner: int) -> tuple[int, int]:
+        """Alignment of a stretch of text, once for all its repeats."""
+        return align(np.frombuffer(text, np.uint8), known.data[owner], int(known.budget[owner]))
+
+    for part, owner, diagonal in candidates(piece, known):
         passage, budget = known.data[owner], int(known.budget[owner])
         lead = max(0, -diagonal)
         start = int(piece.start[part]) + diagonal + lead
-        text = np.concatenate([np.full(lead, 0, np.uint8), data[start : int(piece.end[part])][: len(passage) + 2 * (budget + 1) - lead]])
-        edits, end = align(text, passage, budget)
+        text = data[start : int(piece.end[part])][: len(passage) + 2 * (budget + 1) - lead]
+        edits, end = aligned(bytes(lead) + text.tobytes(), owner)
         if edits <= budget:
             end = int(piece.skipped[part]) + diagonal + end
             if (part, owner, end) not in done:

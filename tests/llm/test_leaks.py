@@ -1,10 +1,13 @@
 """Benchmark passages against a direct edit-distance search."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from panelbeta.llm import leaks
+from panelbeta.llm.bytescan import pieces
 
 
 def fewest_edits(text, passage):
@@ -58,3 +61,40 @@ def test_long_passages_texts_and_empty_tables(spark):
     assert [(r.doc_id, r.item_id, r.edits) for r in leaks.find_leaks(docs, items).collect()] == [(1, 5, 0)]
     assert leaks.find_leaks(docs, items.limit(0)).count() == 0
     assert leaks.find_leaks(docs.limit(0), items).count() == 0
+
+
+def test_runs_of_one_character_equal_direct_search(monkeypatch):
+    """Rulers and table gaps, also when their counts are spread over many slices."""
+    rng = random.Random(8)
+    word = lambda: rng.choice(["alpha", "beta", " " * rng.randrange(1, 30), "-" * rng.randrange(1, 30), "0 1 ", "delta"])
+    passages = ["".join(word() for _ in range(9)) + "the end" for _ in range(6)]
+    texts = []
+    for i in range(30):
+        texts.append("".join(word() for _ in range(12)) + edited(rng, passages[i % 6], rng.choice((0, 2, 5, 12))) + " " * 40)
+    known = leaks.passages(passages, 0.1)
+    expected = {}
+    for row, text in enumerate(texts):
+        for i, passage in enumerate(passages):
+            edits = fewest_edits(text.encode(), passage.encode())
+            if edits <= known.budget[i]:
+                expected[row, i] = edits
+    assert len(expected) > 15
+    for size in (11, leaks.SLICE):
+        monkeypatch.setattr(leaks, "SLICE", size)
+        got = {}
+        for piece in pieces(pa.array(texts), 4 * leaks.SEGMENT_BYTES):
+            for row, item, _, _, edits in leaks._matches(piece, known):
+                got[row, item] = min(edits, got.get((row, item), edits))
+        assert got == expected
+
+
+def test_memory_stays_bounded_on_a_megabyte_of_blanks():
+    rng = random.Random(5)
+    passages = [" ".join(str(rng.randrange(999)) for _ in range(20)) + " " * 200 + "end" for _ in range(20)]
+    known = leaks.passages(passages, 0.1)
+    (piece,) = pieces(pa.array([" " * 900_000 + passages[3]]), 4 * leaks.SEGMENT_BYTES)
+    tracemalloc.start()
+    assert {item for _, item, *_ in leaks._matches(piece, known)} == {3}
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 200 << 20
