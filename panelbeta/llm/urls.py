@@ -37,13 +37,13 @@ class Rule(NamedTuple):
 
 def host_of(url: Column) -> Column:
     """The part after the first ``://`` up to a slash, question mark or hash, in lower case."""
-    host = F.regexp_extract(url, r"^.*?://([^/?#]*)", 1)
+    host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
     return F.coalesce(F.translate(host, string.ascii_uppercase, string.ascii_lowercase), F.lit(""))
 
 
 def path_of(url: Column) -> Column:
     """The part after the host up to a question mark or hash."""
-    return F.coalesce(F.regexp_extract(url, r"^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
 def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:

@@ -27,7 +27,7 @@ def test_rules(spark):
         + rng.choice(("", "/", "/es/1", "/en/2", "/x/y?u=http://a.org/#b", "?q=/es/", "#/x"))
         for _ in range(200)
     ]
-    rows = [(i, u, "clash") for i, u in enumerate([None, "", "no scheme", "://", *made])]
+    rows = [(i, u, "clash") for i, u in enumerate([None, "", "no scheme", "://", "\nhttp://spam.com/x\ny?z", *made])]
     got = urls.judge(spark.createDataFrame(rows, "page_id long, url string, host string"), RULES).collect()
     assert len(got) == len(rows)
     for r in got:
