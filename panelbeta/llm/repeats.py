@@ -3,8 +3,6 @@
 Sorting all suffixes only as deep as the threshold puts equal windows of that length next
 to each other. The passes go from coarse to fine digits and drop what stands alone early:
 
-0. Texts are dealt to tasks by their lowest-hashed n-gram, so near copies mostly meet in one
-   task, which then sends what they share only once.
 1. Whole copies of an earlier document are settled by a digest. In the other texts, every
    window is represented by the lowest-hashed n-gram inside it. Its hash is the most
    significant digit; digits that occur once in the corpus end here. The survivors are kept
@@ -76,27 +74,11 @@ def _string_buckets(n_bytes: int) -> int:
     return 1 << max(6, (n_bytes // SORTED_BYTES).bit_length())
 
 
-def _near_copies_together(docs: DataFrame, width: int) -> DataFrame:
-    """``docs`` dealt to tasks by the lowest n-gram hash of each text, as a stored table.
-
-    Adaptive execution splits a very large group of copies over several tasks.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = _gram(width)
-        for batch in batches:
-            lowest = np.full(batch.num_rows, np.iinfo(np.uint64).max, np.uint64)
-            for piece in pieces(batch.column(1), gram - 1):
-                hashes = window_hashes(piece.data, gram)
-                for row, start, end in zip(piece.row, piece.start, piece.end):
-                    if end - start >= gram:
-                        lowest[row] = min(lowest[row], hashes[start : end - gram + 1].min())
-            yield batch.append_column("lowest", pa.array(lowest.view(np.int64)))
-
-    dealt = docs.mapInArrow(run, "doc_id long, text string, lowest long").hint("rebalance", "lowest")
-    path = shared_path(docs.sparkSession, "texts_by_likeness", uuid.uuid4().hex)
-    dealt.sortWithinPartitions("lowest").select("doc_id", "text").write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.schema("doc_id long, text string").parquet(path)
+def _stored(docs: DataFrame) -> DataFrame:
+    """``docs`` as a table in shared storage, as every pass reads all texts."""
+    path = shared_path(docs.sparkSession, "texts_to_compare", uuid.uuid4().hex)
+    docs.write.parquet(path)
+    return docs.sparkSession.read.schema(docs.schema).parquet(path)
 
 
 def _grouped(bucket: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
@@ -338,7 +320,7 @@ def repeated_ranges(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     everything = narrow.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
     # A later copy is covered from end to end and shows nothing that its first copy doesn't.
     copies = _later_copies(everything)
-    narrow = _near_copies_together(without_documents(everything, copies), min_bytes)
+    narrow = _stored(without_documents(everything, copies))
     n_bytes = narrow.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     found = _repeated_digits(narrow, min_bytes)
     digits = spark.sparkContext.broadcast(found)
