@@ -324,6 +324,22 @@ def solve_model(
     return beta, rank, int(live.sum()), sse
 
 
+def normal_inverse(r: np.ndarray, nz: np.ndarray, p: int, rcond: float) -> np.ndarray:
+    """Pseudo-inverse of the weighted normal matrix (p x p), with the rank cutoff of the fits.
+
+    Times the weight and the exposures of a row it tells how much each beta moves with that
+    row's target. Columns that are zero in every row get zeros.
+    """
+    inverse = np.zeros((p, p))
+    live = np.flatnonzero(nz)
+    if r.shape[0] and live.size:
+        _, s, vt = np.linalg.svd(r[:, live], full_matrices=False)
+        keep = s > rcond * s[0]
+        half = vt[keep].T / s[keep]
+        inverse[np.ix_(live, live)] = half @ half.T
+    return inverse
+
+
 def centred_tss(r: np.ndarray, p: int) -> float:
     """Weighted total sum of squares about the weighted mean, from the ones and target columns."""
     one = r[:, p]
@@ -386,3 +402,31 @@ def solve_states(
         arrays = [batch.column(name).take(take) for name in key_names]
         arrays += [pa.array(out[name], type=typ) for name, typ in SOLUTION_FIELDS]
         yield pa.RecordBatch.from_arrays(arrays, names=list(key_names) + [f for f, _ in SOLUTION_FIELDS])
+
+
+def inverse_states(
+    batches: Iterator[pa.RecordBatch], *, key_names: Sequence[str], p: int, rcond: float
+) -> Iterator[pa.RecordBatch]:
+    """The keys of every merged state with its ``matrix``, see :func:`normal_inverse`."""
+    for batch in batches:
+        found = [normal_inverse(r, nz, p, rcond).tolist() for *_, nz, r in _state_rows(batch, p + 2)]
+        matrices = pa.array(found, pa.list_(pa.list_(pa.float64())))
+        yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in key_names), matrices], [*key_names, "matrix"])
+
+
+def running_states(
+    batches: Iterator[pa.RecordBatch], *, key_names: Sequence[str], p: int, flush_rows: int = 2048
+) -> Iterator[pa.RecordBatch]:
+    """For states sorted by key, the state of each together with all earlier ones of its group.
+
+    The last key puts the states of a group in order; the other keys name the group.
+    """
+    group, acc = None, None
+    for batch in batches:
+        key_types = [batch.schema.field(k).type for k in key_names]
+        keys = list(zip(*(batch.column(k).to_pylist() for k in key_names)))
+        for key, state in zip(keys, _state_rows(batch, p + 2)):
+            if acc is None or key[:-1] != group:
+                group, acc = key[:-1], Accumulator(p, flush_rows)
+            acc.add_state(*state)
+            yield _state_batch([(key, acc)], key_names, key_types, 0)

@@ -229,6 +229,28 @@ def solve(
     return out
 
 
+def normal_inverses(state: FitState, *, rcond: float = spec.DEFAULT_RCOND) -> DataFrame:
+    """One row per key: ``matrix``, the pseudo-inverse of its weighted normal matrix.
+
+    ``weight * matrix @ exposures`` of a row is the change of all betas per unit of its target.
+    """
+    run = partial(ls.inverse_states, key_names=state.keys, p=len(state.factors), rcond=rcond)
+    keys = [state.df.schema[k] for k in state.keys]
+    return state.df.mapInArrow(run, T.StructType([*keys, T.StructField("matrix", T.ArrayType(T.ArrayType(T.DoubleType())))]))
+
+
+def running_state(state: FitState) -> FitState:
+    """The state of each key joined with those of all smaller values of its last key column.
+
+    The other keys name the groups. Only states move, so no row is read again for a later value.
+    """
+    group = [F.col(k) for k in state.keys[:-1]]
+    ordered = state.df.repartition(*group).sortWithinPartitions(*state.keys)
+    run = partial(ls.running_states, key_names=state.keys, p=len(state.factors))
+    schema = T.StructType([*(state.df.schema[k] for k in state.keys), *_STATE_SPARK_FIELDS])
+    return FitState(ordered.mapInArrow(run, schema).drop(ls.PART), state.keys, state.factors)
+
+
 def r_squared(sse: str = "sse", tss: str = "tss", y_min: str = ls.Y_MIN, y_max: str = ls.Y_MAX):
     """1 - sse / tss; NaN whenever every target value of the group is equal (or tss is 0)."""
     flat = (F.col(y_min) == F.col(y_max)) | (F.col(tss) == 0)

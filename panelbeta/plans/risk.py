@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelbeta import spec
+from panelbeta.operators.matrices import apply_by_date
 from panelbeta.plans.fits import load_sample, multivariate_solution
 from panelbeta.session import cut_lineage, job_path
 from panelbeta.sources import read_parquet, write_table
 
-# Dates whose covariance matrices (31 kB each) are sent to all tasks at once.
-DATES_AT_ONCE = 1000
-
-
 def trailing_covariances(betas: DataFrame, window: int = 36) -> DataFrame:
     """Sample covariance matrix of the ``betas`` vectors of the ``window`` dates before each date.
 
@@ -40,27 +37,9 @@ def trailing_covariances(betas: DataFrame, window: int = 36) -> DataFrame:
     return past.where(F.size("past") == window).repartition("date").mapInArrow(run, "date date, covariance array<array<double>>")
 
 
-def _factor_risk(rows: DataFrame, covariances: DataFrame) -> DataFrame:
-    """Rows of the dates in ``covariances`` with ``factor_risk``, the annual risk of their exposures."""
-    found = {r.date: np.array(r.covariance) for r in covariances.collect()}
-    matrices = rows.sparkSession.sparkContext.broadcast(found)
-    kept = ["security_id", "date", "delivered_at", "specific_risk"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = np.stack([batch.column(f).to_numpy(zero_copy_only=False) for f in spec.FACTORS], axis=1)
-            dates = batch.column("date").dictionary_encode()
-            variance = np.empty(len(x))
-            for code, date in enumerate(dates.dictionary.to_pylist()):
-                own = np.flatnonzero(dates.indices.to_numpy() == code)
-                variance[own] = np.einsum("ij,ij->i", x[own] @ matrices.value[date], x[own])
-            # Rounding can push the variance of a riskless mix just below 0.
-            risk = np.sqrt(spec.PERIODS_PER_YEAR * np.maximum(variance, 0))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(risk)], [*kept, "factor_risk"])
-
-    schema = T.StructType([rows.schema[c] for c in kept] + [T.StructField("factor_risk", T.DoubleType())])
-    dated = rows.where(F.col("date").isin(list(found))) if found else rows.where(F.lit(False))
-    return dated.select(*kept, *spec.FACTORS).mapInArrow(run, schema)
+def _annual_risk(x: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    # Rounding can push the variance of a riskless mix just below 0.
+    return np.sqrt(spec.PERIODS_PER_YEAR * np.maximum(np.einsum("ij,ij->i", x @ covariance, x), 0))
 
 
 def run_risk_forecast(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -71,11 +50,14 @@ def run_risk_forecast(spark: SparkSession, tables_dir: str, out_dir: str) -> tup
     covariances = read_parquet(spark, f"{out_dir}/covariances")
 
     rows = sample.withColumn("specific_risk", F.abs(spec.RISK))
-    dates = [r.date for r in covariances.select("date").orderBy("date").collect()]
-    forecasts = None
-    for at in range(0, max(1, len(dates)), DATES_AT_ONCE):
-        some = _factor_risk(rows, covariances.where(F.col("date").isin(dates[at : at + DATES_AT_ONCE])))
-        forecasts = some if forecasts is None else forecasts.union(some)
+    forecasts = apply_by_date(
+        rows,
+        covariances.withColumnRenamed("covariance", "matrix"),
+        spec.FACTORS,
+        ["security_id", "date", "delivered_at", "specific_risk"],
+        T.StructField("factor_risk", T.DoubleType()),
+        _annual_risk,
+    )
     total = F.sqrt(F.col("factor_risk") * F.col("factor_risk") + F.col("specific_risk") * F.col("specific_risk"))
     forecasts = forecasts.select("security_id", "date", "delivered_at", "factor_risk", "specific_risk", total.alias("total_risk"))
     write_table(forecasts, f"{out_dir}/forecasts")
