@@ -121,6 +121,12 @@ def test_average_ranks(spark):
     pd.testing.assert_frame_equal(found.sort_values(["g", "v"], ignore_index=True)[["g", "v", "r"]], wanted)
 
 
+def test_ranks_are_never_sent_to_every_task(spark):
+    rows = spark.range(100).selectExpr("id % 3 AS g", "explode(array(rand(1), rand(2))) AS v")
+    ranked = with_average_rank(rows, ["g"], "v", "r")
+    assert "Broadcast" not in ranked._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_rank_ic(spark, data_dir, name):
     panel = pd.read_parquet(data_dir / name / "exposure_panel.parquet")
