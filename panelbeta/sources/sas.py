@@ -16,6 +16,7 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from panelbeta.session import cut_lineage
 
 # The first 32 bytes of every native SAS data file.
-MAGIC = "000000000000000000000000C2EA8160B31411CFBD92080009C7318C181F1011"
+MAGIC = bytes.fromhex("000000000000000000000000C2EA8160B31411CFBD92080009C7318C181F1011")
 # Kinds of pages: only column descriptions, these and rows, only rows.
 META_PAGES, MIX_PAGE, DATA_PAGE = (0, 0x400, 0x4000), 0x200, 0x100
 # A window holds about this much of a file, and a task several windows once there are many.
@@ -43,13 +44,38 @@ def sas_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Layout, read by Spark expressions
+# Layout
 
+LAYOUT_SCHEMA = T.StructType(
+    [
+        T.StructField("header", T.LongType()),
+        T.StructField("page", T.LongType()),
+        T.StructField("page_rows", T.ArrayType(T.LongType())),
+        T.StructField("front", T.IntegerType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
 
-def _number(at: str, size: int) -> str:
-    """SQL for the little-endian number in ``size`` bytes of ``content`` from the 0-based place ``at``."""
-    upper_first = ", ".join(f"substring(content, {at} + {i}, 1)" for i in range(size, 0, -1))
-    return f"CAST(conv(hex(concat({upper_first})), 16, 10) AS BIGINT)"
+
+def _layout(data: np.ndarray) -> dict:
+    if len(data) < 288 or data[:32].tobytes() != MAGIC:
+        return {"error": "not a native SAS file"}
+    if data[37] != 1:
+        return {"error": "big-endian file"}
+    # Files of 64-bit systems have a longer page head, and may have their sizes moved by 4 bytes.
+    head, moved = 32 if data[32] == 0x33 else 16, 4 if data[35] == 0x33 else 0
+    header, page, pages = (int(n) for n in data[196 + moved : 208 + moved].copy().view("<u4"))
+    if not page or not pages or len(data) != header + page * pages:
+        return {"error": f"{len(data)} bytes instead of {header + page * pages}"}
+    if page < head + 6:
+        return {"error": "page of unknown kind"}
+    heads = data[header:].reshape(pages, page)[:, head : head + 6].copy().view("<u2").astype(np.int64)
+    kind, blocks, described = heads[:, 0] & 0xFF00, heads[:, 1], heads[:, 2]
+    rows = np.select([kind == DATA_PAGE, kind == MIX_PAGE, np.isin(kind, META_PAGES)], [blocks, blocks - described, 0], -1)
+    if rows.min() < 0:
+        return {"error": "page of unknown kind"}
+    plain = np.flatnonzero(kind == DATA_PAGE)
+    return {"header": header, "page": page, "page_rows": rows, "front": int(plain[0]) if len(plain) else pages}
 
 
 def with_layout(files: DataFrame) -> DataFrame:
@@ -57,38 +83,19 @@ def with_layout(files: DataFrame) -> DataFrame:
 
     Adds ``header`` and ``page`` (bytes of each), ``page_rows`` (rows of each page), ``front``
     (pages that come before the first one with rows only) and ``error`` for content that is no
-    native SAS file or has lost its end; the others are null then.
+    native SAS file or has lost its end; the others are null then. A file is passed over once,
+    however many pages it has.
     """
-    steps = [
-        {"_sas": f"substring(content, 1, 32) = X'{MAGIC}' AND length(content) >= 288"},
-        # Files of 64-bit systems have a longer page head, and may have their sizes moved by 4 bytes.
-        {"_head": "IF(substring(content, 33, 1) = X'33', 32, 16)", "_moved": "IF(substring(content, 36, 1) = X'33', 4, 0)"},
-        {
-            "header": f"IF(_sas, {_number('196 + _moved', 4)}, NULL)",
-            "page": f"IF(_sas, {_number('200 + _moved', 4)}, NULL)",
-            "_pages": f"IF(_sas, {_number('204 + _moved', 4)}, NULL)",
-        },
-        {
-            "error": "CASE WHEN _sas IS NOT TRUE THEN 'not a native SAS file'"
-            " WHEN substring(content, 38, 1) <> X'01' THEN 'big-endian file'"
-            " WHEN page <= 0 OR _pages <= 0 OR length(content) <> header + page * _pages"
-            " THEN concat(length(content), ' bytes instead of ', header + page * _pages) END"
-        },
-        {"_from": "IF(error IS NULL, transform(sequence(0, _pages - 1), p -> header + p * page + _head), NULL)"},
-        {
-            "_heads": "transform(_from, at -> named_struct("
-            f"'kind', {_number('at', 2)} & 65280, 'blocks', {_number('at + 2', 2)}, 'described', {_number('at + 4', 2)}))"
-        },
-        {
-            "page_rows": f"transform(_heads, h -> CASE WHEN h.kind = {DATA_PAGE} THEN h.blocks"
-            f" WHEN h.kind = {MIX_PAGE} THEN h.blocks - h.described WHEN h.kind IN {META_PAGES} THEN 0 END)",
-            "front": f"CAST(coalesce(nullif(array_position(_heads.kind, {DATA_PAGE}), 0) - 1, _pages) AS INT)",
-        },
-        {"error": "IF(exists(page_rows, n -> n IS NULL OR n < 0), 'page of unknown kind', error)"},
-    ]
-    for step in steps:
-        files = files.withColumns({name: F.expr(sql) for name, sql in step.items()})
-    return files.drop("_sas", "_head", "_moved", "_pages", "_from", "_heads")
+    schema = T.StructType(files.schema.fields + LAYOUT_SCHEMA.fields)
+    found_schema = to_arrow_schema(LAYOUT_SCHEMA)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents = (c.as_buffer() or b"" for c in batch.column("content"))
+            laid = pa.RecordBatch.from_pylist([_layout(np.frombuffer(c, np.uint8)) for c in contents], schema=found_schema)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *laid.columns], schema.names)
+
+    return files.mapInArrow(run, schema)
 
 
 FRONT = "substring(content, 1, header + front * page)"

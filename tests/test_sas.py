@@ -1,6 +1,8 @@
 """Native SAS files in row windows against pandas reading whole files."""
 
 import io
+import struct
+import time
 
 import pandas as pd
 import pytest
@@ -8,7 +10,7 @@ from pyspark.errors import PythonException
 
 from panelbeta import spec
 from panelbeta.plans import sas_jobs
-from panelbeta.sources.sas import row_windows, sas_files, sas_metadata, scan_sas
+from panelbeta.sources.sas import MAGIC, row_windows, sas_files, sas_metadata, scan_sas, with_layout
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +54,19 @@ def test_windows_cover_each_row_once(deliveries, window_bytes):
     assert (sum(w.file_id == largest for w in windows) > 1) == (window_bytes < 1 << 30)
 
 
+def test_layout_of_very_many_pages(spark):
+    # Made up for this test: a header and 40,000 tiny pages of one row each.
+    header = bytearray(288)
+    header[:32], header[37], header[196:208] = MAGIC, 1, struct.pack("<3I", 288, 64, 40_000)
+    page = bytearray(64)
+    page[16:20] = struct.pack("<2H", 0x100, 1)
+    files = spark.createDataFrame([(bytes(header) + bytes(page) * 40_000,)], "content binary")
+    start = time.monotonic()
+    found = with_layout(files).selectExpr("size(page_rows) AS pages", "array_distinct(page_rows) AS kinds", "front", "error").first()
+    assert tuple(found) == (40_000, [1], 0, None)
+    assert time.monotonic() - start < 30
+
+
 def test_metadata_equals_headers(deliveries):
     files = {r.file_id: r for r in deliveries.collect()}
     for found in sas_metadata(deliveries).collect():
