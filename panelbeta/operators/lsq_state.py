@@ -33,6 +33,8 @@ NONZERO = "nonzero"
 R = "r"
 R_ROWS = "r_rows"
 PART = "_part"
+# States that are turned into Arrow at once, about 8 MB with 62 factors.
+BATCH_STATES = 256
 
 STATE_FIELDS = (
     (PART, pa.int64()),
@@ -151,6 +153,15 @@ def _group_codes(batch: pa.RecordBatch, key_names: Sequence[str]) -> tuple[list[
     return keys, inverse.reshape(-1)
 
 
+def _state_batches(
+    accs: dict[tuple, Accumulator], key_names: Sequence[str], key_types: Sequence[pa.DataType], part: int
+) -> Iterator[pa.RecordBatch]:
+    """Hand out the states of ``accs`` in small batches, letting go of each one."""
+    while accs:
+        items = [accs.popitem() for _ in range(min(len(accs), BATCH_STATES))]
+        yield _state_batch(items, key_names, key_types, part)
+
+
 def _state_batch(
     items: list[tuple[tuple, Accumulator]],
     key_names: Sequence[str],
@@ -177,7 +188,11 @@ def partial_states(
     flush_rows: int = 2048,
     max_open_bytes: int = 256 << 20,
 ) -> Iterator[pa.RecordBatch]:
-    """Reduce a task's rows to one state per key (more only past the memory cap)."""
+    """Reduce a task's rows to one state per key.
+
+    At the memory cap pending rows are reduced first; states are handed out early only if
+    they alone take half of it.
+    """
     p = len(x_names)
     accs: dict[tuple, Accumulator] = {}
     key_types: list[pa.DataType] | None = None
@@ -204,11 +219,14 @@ def partial_states(
             acc.add_rows(x[rows], y[rows], w[rows])
             open_bytes += acc.nbytes() - before
         if open_bytes > max_open_bytes:
-            yield _state_batch(list(accs.items()), key_names, key_types, part)
-            accs.clear()
-            open_bytes = 0
+            for acc in accs.values():
+                acc.compress()
+            open_bytes = sum(acc.nbytes() for acc in accs.values())
+            if open_bytes > max_open_bytes // 2:
+                yield from _state_batches(accs, key_names, key_types, part)
+                open_bytes = 0
     if accs and key_types is not None:
-        yield _state_batch(list(accs.items()), key_names, key_types, part)
+        yield from _state_batches(accs, key_names, key_types, part)
 
 
 def _state_rows(batch: pa.RecordBatch, k: int):
@@ -256,12 +274,11 @@ def merge_states(
                 acc = accs[key] = Accumulator(p, flush_rows)
             acc.add_state(*state)
         unfinished = keys[codes[-1]]
-        finished = [(key, acc) for key, acc in accs.items() if key != unfinished]
-        if finished:
-            yield _state_batch(finished, key_names, key_types, part)
-            accs = {unfinished: accs[unfinished]}
+        last = {unfinished: accs.pop(unfinished)}
+        yield from _state_batches(accs, key_names, key_types, part)
+        accs = last
     if accs and key_types is not None:
-        yield _state_batch(list(accs.items()), key_names, key_types, part)
+        yield from _state_batches(accs, key_names, key_types, part)
 
 
 # ---------------------------------------------------------------------------

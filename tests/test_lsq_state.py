@@ -1,6 +1,7 @@
 """The least-squares state kernels against direct NumPy solves."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelbeta.operators import lsq_state as ls
@@ -141,3 +142,17 @@ def test_empty_model_gives_spread_only():
     beta, rank, n_nz, sse = solve(acc, [])
     assert beta.size == 0 and rank == 0
     assert sse == pytest.approx(float((W * Y * Y).sum()), rel=1e-12)
+
+
+@pytest.mark.parametrize("keys", [3, 1000])
+def test_states_leave_a_task_once_and_in_small_batches(keys):
+    rng = np.random.default_rng(0)
+    names = [f"x{i}" for i in range(5)]
+    rows = [
+        pa.RecordBatch.from_pydict({"k": np.arange(2000) % keys, "y": rng.random(2000), "w": rng.random(2000), **{x: rng.random(2000) for x in names}})
+        for _ in range(5)
+    ]
+    cap = 50_000 if keys == 3 else 1 << 20
+    found = list(ls.partial_states(iter(rows), key_names=["k"], x_names=names, y_name="y", w_name="w", part=0, max_open_bytes=cap))
+    assert sum(b.num_rows for b in found) == keys and max(b.num_rows for b in found) <= ls.BATCH_STATES
+    assert sum(sum(b.column("n_obs").to_pylist()) for b in found) == 10_000
