@@ -14,6 +14,9 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
+_FIELDS_KEY = "spark.sql.codegen.maxFields"
+# Tables with more columns, as the panel with its 62 factors, are read without fused code.
+MAX_FUSED_FIELDS = 60
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -52,6 +55,17 @@ def job_path(spark: SparkSession, job: str, source: str) -> str:
     return shared_path(spark, job, hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16])
 
 
+def read_wide_rows_fast(spark: SparkSession) -> None:
+    """Keep Spark from fusing the steps over very wide rows into one method.
+
+    Such a method is so long that the JVM interprets it for minutes before it compiles it, which
+    made the first scan of a large panel about ten times slower. Results don't depend on it, and a
+    lower limit that the session has already is kept.
+    """
+    if int(spark.conf.get(_FIELDS_KEY)) > MAX_FUSED_FIELDS:
+        spark.conf.set(_FIELDS_KEY, str(MAX_FUSED_FIELDS))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame to the shared checkpoint folder and return it with short lineage.
 

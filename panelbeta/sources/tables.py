@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from panelbeta.session import read_wide_rows_fast
+
 PANEL = "exposure_panel"
 CORRECTIONS = "panel_corrections"
 CATALOG = "factor_catalog"
@@ -17,6 +19,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or folder, failing clearly when the path does not exist."""
+    read_wide_rows_fast(spark)
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
