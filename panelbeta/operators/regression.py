@@ -56,6 +56,8 @@ _SOLUTION_SPARK_FIELDS = [
 ]
 
 _POOLED_KEY = "_pooled"
+# What a task holds before it reduces rows: rows of each key, and bytes of all keys.
+TASK_LIMITS = {"flush_rows": 256, "max_open_bytes": 256 << 20}
 
 
 def _key_alias(i: int) -> str:
@@ -108,13 +110,14 @@ def fit_state(
     target: str = spec.TARGET,
     weight: str | None = spec.WEIGHT,
     fan_in: int = 64,
-    flush_rows: int = 2048,
-    max_open_bytes: int = 256 << 20,
+    flush_rows: int = TASK_LIMITS["flush_rows"],
+    max_open_bytes: int = TASK_LIMITS["max_open_bytes"],
 ) -> FitState:
     """Reduce ``sample`` to one least-squares state per key.
 
     ``keys`` may be empty for one pooled fit over all rows. ``weight=None`` fits
-    unweighted. Rows must already be complete (see ``panel.regression_sample``).
+    unweighted. Rows must already be complete (see ``panel.regression_sample``). A task
+    holds up to ``flush_rows`` rows of each key before it reduces them.
     """
     keys = tuple(keys)
     pooled = not keys

@@ -1,10 +1,13 @@
 """The least-squares state kernels against direct NumPy solves."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from panelbeta.operators import lsq_state as ls
+from panelbeta.operators.regression import TASK_LIMITS, _partial_task
 
 # One cross-section with an absent industry (IND_C): columns WORLD, BETA, IND_A, IND_B, IND_C.
 X = np.array(
@@ -156,3 +159,16 @@ def test_states_leave_a_task_once_and_in_small_batches(keys):
     found = list(ls.partial_states(iter(rows), key_names=["k"], x_names=names, y_name="y", w_name="w", part=0, max_open_bytes=cap))
     assert sum(b.num_rows for b in found) == keys and max(b.num_rows for b in found) <= ls.BATCH_STATES
     assert sum(sum(b.column("n_obs").to_pylist()) for b in found) == 10_000
+
+
+def test_a_task_holds_few_rows_of_each_key():
+    rng = np.random.default_rng(0)
+    names = [f"_x{i}" for i in range(62)]
+    batch = pa.RecordBatch.from_pydict({"_k0": np.arange(4000) % 100, "_y": rng.random(4000), "_w": rng.random(4000), **{x: rng.random(4000) for x in names}})
+    tracemalloc.start()
+    found = list(_partial_task([batch] * 40, key_names=["_k0"], x_names=names, **TASK_LIMITS))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(sum(b.column("n_obs").to_pylist()) for b in found) == 160_000
+    # All rows would take 82 MB.
+    assert peak < 40e6
