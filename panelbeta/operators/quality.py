@@ -10,7 +10,6 @@ of unpivoting the panel itself (which would multiply its rows).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,25 +176,23 @@ def missing_months(sample: DataFrame, date_col: str = "date") -> DataFrame:
 def duplicate_keys(panel: DataFrame, keys: Sequence[str] = spec.KEY_COLUMNS) -> DataFrame:
     """Keys with more than one row: row count, distinct versions, distinct deliveries, delivery span.
 
-    Versions compare whole rows; grouping treats null as equal to null and NaN as
-    equal to NaN. Keys are counted first, so only rows of repeated keys are compared whole.
+    Versions compare whole rows; grouping treats null as equal to null and NaN as equal to NaN.
+    Only a 128-bit digest of each row is shuffled, and repeats of a row shrink to one before that.
     """
-    row = F.expr("struct(" + ", ".join(quote(c) for c in panel.columns) + ")")
-    named = [F.col(k).alias(f"_{k}") for k in keys]
-    repeated = panel.groupBy(*named).count().where("count > 1")
-    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
-    return (
-        panel.join(repeated, same, "left_semi")
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct(row).alias("n_versions"),
-            F.count_distinct("delivered_at").alias("n_deliveries"),
-            F.min("delivered_at").alias("first_delivered_at"),
-            F.max("delivered_at").alias("last_delivered_at"),
-        )
-        .where(F.col("n_rows") > 1)
+    columns = ", ".join(quote(c) for c in panel.columns)
+    # Hashes pass over nulls, so their places count too.
+    nulls = ", ".join(f"{quote(c)} IS NULL" for c in panel.columns)
+    digest = [F.expr(f"xxhash64({seed}, {columns}, {nulls})").alias(f"_digest{seed}") for seed in (1, 2)]
+    versions = panel.select(*keys, "delivered_at", *digest).groupBy(*keys, "delivered_at", "_digest1", "_digest2").count()
+    deliveries = versions.groupBy(*keys, "delivered_at").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
+    found = deliveries.groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_versions").alias("n_versions"),
+        F.count("delivered_at").alias("n_deliveries"),
+        F.min("delivered_at").alias("first_delivered_at"),
+        F.max("delivered_at").alias("last_delivered_at"),
     )
+    return found.where("n_rows > 1")
 
 
 def file_counts(panel: DataFrame) -> DataFrame:
