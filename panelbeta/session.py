@@ -58,7 +58,7 @@ def job_path(spark: SparkSession, job: str, source: str) -> str:
 def read_wide_rows_fast(spark: SparkSession) -> None:
     """Keep Spark from fusing the steps over very wide rows into one method.
 
-    Such a method is so long that the JVM interprets it for minutes before it compiles it, which
+    Such a method is so long that the JVM takes long to compile it and interprets it until then, which
     made the first scan of a large panel about ten times slower. Results don't depend on it, and a
     lower limit that the session has already is kept.
     """

@@ -84,7 +84,8 @@ def with_layout(files: DataFrame) -> DataFrame:
     Adds ``header`` and ``page`` (bytes of each), ``page_rows`` (rows of each page), ``front``
     (pages that come before the first one with rows only) and ``error`` for content that is no
     native SAS file or has lost its end; the others are null then. A file is passed over once,
-    however many pages it has.
+    however many pages it has. Files are first dealt to all cores, as a table of few row groups
+    would be read by few tasks.
     """
     schema = T.StructType(files.schema.fields + LAYOUT_SCHEMA.fields)
     found_schema = to_arrow_schema(LAYOUT_SCHEMA)
@@ -95,7 +96,9 @@ def with_layout(files: DataFrame) -> DataFrame:
             laid = pa.RecordBatch.from_pylist([_layout(np.frombuffer(c, np.uint8)) for c in contents], schema=found_schema)
             yield pa.RecordBatch.from_arrays([*batch.columns, *laid.columns], schema.names)
 
-    return files.mapInArrow(run, schema)
+    numbered = files.withColumn("_number", F.monotonically_increasing_id())
+    dealt = numbered.repartition(files.sparkSession.sparkContext.defaultParallelism, "_number").drop("_number")
+    return dealt.mapInArrow(run, schema)
 
 
 FRONT = "substring(content, 1, header + front * page)"

@@ -109,3 +109,9 @@ def test_both_feeds_land_in_one_table(spark, data_dir, deliveries, tmp_path):
     assert landed.count() == panel + len(kept) == panel + len(from_files)
     assert from_files.groupby("source_file").ret.sum().round(9).equals(kept.groupby("source_file").ret.sum().round(9))
     assert landed.schema.names == sas_jobs.panel_from_all_feeds(spark, folder, str(tmp_path / "again")).schema.names
+
+
+def test_files_read_by_one_task_are_dealt_to_all_cores(spark, deliveries):
+    laid = with_layout(deliveries.coalesce(1))
+    assert laid.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert laid.where("error IS NULL").count() == deliveries.count()
