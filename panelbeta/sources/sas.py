@@ -48,6 +48,8 @@ def sas_files(spark: SparkSession, path: str) -> DataFrame:
 
 LAYOUT_SCHEMA = T.StructType(
     [
+        T.StructField("n_bytes", T.LongType()),
+        T.StructField("lead", T.BinaryType()),
         T.StructField("header", T.LongType()),
         T.StructField("page", T.LongType()),
         T.StructField("page_rows", T.ArrayType(T.LongType())),
@@ -78,31 +80,41 @@ def _layout(data: np.ndarray) -> dict:
     return {"header": header, "page": page, "page_rows": rows, "front": int(plain[0]) if len(plain) else pages}
 
 
+def _dealt(files: DataFrame) -> DataFrame:
+    """``files`` dealt to all cores, as a table of few row groups would be read by few tasks."""
+    numbered = files.withColumn("_number", F.monotonically_increasing_id())
+    return numbered.repartition(files.sparkSession.sparkContext.defaultParallelism, "_number").drop("_number")
+
+
+def _without_content(batch: pa.RecordBatch) -> list[pa.Array]:
+    return [batch.column(c) for c in batch.schema.names if c != "content"]
+
+
 def with_layout(files: DataFrame) -> DataFrame:
-    """``files`` with the place and size of their pages.
+    """The other columns of ``files`` with the place and size of their pages.
 
-    Adds ``header`` and ``page`` (bytes of each), ``page_rows`` (rows of each page), ``front``
-    (pages that come before the first one with rows only) and ``error`` for content that is no
-    native SAS file or has lost its end; the others are null then. A file is passed over once,
-    however many pages it has. Files are first dealt to all cores, as a table of few row groups
-    would be read by few tasks.
+    Adds ``n_bytes``, ``lead`` (the header and the pages before the first one with rows only),
+    ``header`` and ``page`` (bytes of each), ``page_rows`` (rows of each page), ``front`` (pages
+    in ``lead``) and ``error`` for content that is no native SAS file or has lost its end; all but
+    ``n_bytes`` are null then. A file is passed over once, however many pages it has.
     """
-    schema = T.StructType(files.schema.fields + LAYOUT_SCHEMA.fields)
+    kept = [field for field in files.schema.fields if field.name != "content"]
+    schema = T.StructType(kept + LAYOUT_SCHEMA.fields)
     found_schema = to_arrow_schema(LAYOUT_SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents = (c.as_buffer() or b"" for c in batch.column("content"))
-            laid = pa.RecordBatch.from_pylist([_layout(np.frombuffer(c, np.uint8)) for c in contents], schema=found_schema)
-            yield pa.RecordBatch.from_arrays([*batch.columns, *laid.columns], schema.names)
-
-    numbered = files.withColumn("_number", F.monotonically_increasing_id())
-    dealt = numbered.repartition(files.sparkSession.sparkContext.defaultParallelism, "_number").drop("_number")
-    return dealt.mapInArrow(run, schema)
-
+            found = []
+            for content in batch.column("content"):
+                data = np.frombuffer(content.as_buffer() or b"", np.uint8)
+                laid = _layout(data)
+                if "error" not in laid:
+                    laid["lead"] = data[: laid["header"] + laid["front"] * laid["page"]].tobytes()
+                found.append({"n_bytes": len(data) if content.is_valid else None, **laid})
+            laid = pa.RecordBatch.from_pylist(found, schema=found_schema)
+            yield pa.RecordBatch.from_arrays([*_without_content(batch), *laid.columns], schema.names)
 
-FRONT = "substring(content, 1, header + front * page)"
-ROWS = "aggregate({}, 0L, (a, b) -> a + b)"
+    return _dealt(files).mapInArrow(run, schema)
 
 
 # ---------------------------------------------------------------------------
@@ -145,8 +157,7 @@ def sas_metadata(files: DataFrame) -> DataFrame:
     """
     kept = [c for c in files.columns if c != "content"]
     fronts = with_layout(files).selectExpr(
-        *kept, "CAST(length(content) AS BIGINT) AS n_bytes", "error AS _error", f"IF(error IS NULL, {FRONT}, NULL) AS _front",
-        f"{ROWS.format('page_rows')} AS _rows",
+        *kept, "n_bytes", "error AS _error", "lead AS _front", "aggregate(page_rows, 0L, (a, b) -> a + b) AS _rows"
     )
     schema = T.StructType(fronts.schema.fields[: len(kept) + 1] + HEADER_SCHEMA.fields)
     found_schema = to_arrow_schema(HEADER_SCHEMA)
@@ -183,32 +194,52 @@ def common_schema(headers: DataFrame) -> T.StructType:
 # Rows
 
 
+WINDOW_SCHEMA = T.StructType(
+    [
+        T.StructField("data", T.BinaryType()),
+        T.StructField("skipped", T.LongType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("first_row", T.LongType()),
+    ]
+)
+
+
+def _windows(data: np.ndarray, window_bytes: int) -> Iterator[tuple[bytes, int, int, int]]:
+    laid = _layout(data)
+    if "error" in laid or not laid["page_rows"].any():
+        return
+    header, page, front, pages = laid["header"], laid["page"], laid["front"], len(laid["page_rows"])
+    before = np.concatenate([[0], np.cumsum(laid["page_rows"])]).tolist()
+    step = max(1, int(window_bytes) // page)
+    for first in range(front, max(front + 1, pages), step):
+        own = data[header + first * page : header + (first + step) * page]
+        # The rows of the describing pages belong to the first window.
+        start = 0 if first == front else before[first]
+        skipped = 0 if first == front else before[front]
+        yield data[: header + front * page].tobytes() + own.tobytes(), skipped, before[min(first + step, pages)] - start, start
+
+
 def row_windows(files: DataFrame, window_bytes: int = WINDOW_BYTES) -> DataFrame:
     """Cut readable files into row windows; a file without rows has none.
 
     Each window keeps the other columns of its file and has ``data`` (all bytes that it takes
     to decode it), ``skipped`` (rows of the describing pages, which come first in ``data`` but
-    belong to the first window), ``n_rows`` and ``first_row``, its place in the file.
+    belong to the first window), ``n_rows`` and ``first_row``, its place in the file. Only the
+    windows leave the task that cuts a file, so the work grows with its size.
     """
-    kept = [c for c in files.columns if c != "content"]
-    laid = with_layout(files).withColumns(
-        {
-            "_step": F.expr(f"CAST(greatest(1, {int(window_bytes)} div page) AS INT)"),
-            "_front_rows": F.expr(ROWS.format("slice(page_rows, 1, front)")),
-            "_rows": F.expr(ROWS.format("page_rows")),
-        }
-    )
-    cut = laid.where("_rows > 0").selectExpr(
-        "*", "explode(sequence(front, greatest(front, size(page_rows) - 1), _step)) AS _first"
-    )
-    own = ROWS.format("slice(page_rows, _first + 1, _step)")
-    return cut.selectExpr(
-        *kept,
-        f"concat({FRONT}, substring(content, header + _first * page + 1, _step * page)) AS data",
-        "IF(_first = front, 0L, _front_rows) AS skipped",
-        f"{own} + IF(_first = front, _front_rows, 0L) AS n_rows",
-        f"IF(_first = front, 0L, {ROWS.format('slice(page_rows, 1, _first)')}) AS first_row",
-    )
+    kept = [field for field in files.schema.fields if field.name != "content"]
+    schema = T.StructType(kept + WINDOW_SCHEMA.fields)
+    types = to_arrow_schema(WINDOW_SCHEMA).types
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = _without_content(batch)
+            for i, content in enumerate(batch.column("content")):
+                for window in _windows(np.frombuffer(content.as_buffer() or b"", np.uint8), window_bytes):
+                    own = [pa.array([value], kind) for value, kind in zip(window, types)]
+                    yield pa.RecordBatch.from_arrays([*(c.slice(i, 1) for c in others), *own], schema.names)
+
+    return _dealt(files).mapInArrow(run, schema)
 
 
 def _to_arrow(values: pd.Series, kind: pa.DataType) -> pa.Array:

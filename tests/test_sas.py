@@ -7,6 +7,7 @@ import time
 import pandas as pd
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from panelbeta import spec
 from panelbeta.plans import sas_jobs
@@ -115,3 +116,17 @@ def test_files_read_by_one_task_are_dealt_to_all_cores(spark, deliveries):
     laid = with_layout(deliveries.coalesce(1))
     assert laid.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert laid.where("error IS NULL").count() == deliveries.count()
+
+
+def test_cutting_a_file_into_many_windows_is_fast(spark):
+    # Made up for this test: a header and 2,000 pages of 8 KB with one row each.
+    header = bytearray(288)
+    header[:32], header[37], header[196:208] = MAGIC, 1, struct.pack("<3I", 288, 8192, 2000)
+    page = bytearray(8192)
+    page[16:20] = struct.pack("<2H", 0x100, 1)
+    files = spark.createDataFrame([(bytes(header) + bytes(page) * 2000,)], "content binary")
+    start = time.monotonic()
+    windows = row_windows(files, 8192)
+    found = windows.agg(F.count("*"), F.sum("n_rows"), F.sum(F.length("data")), F.max("first_row")).first()
+    assert tuple(found) == (2000, 2000, 2000 * (288 + 8192), 1999)
+    assert time.monotonic() - start < 30
