@@ -8,25 +8,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelbeta import spec
-from panelbeta.functions.columns import all_finite, finite_sql
-from panelbeta.operators.panel import complete_condition, country_rows, inverse_variance_weight, universe_rows
+from panelbeta.functions.columns import all_finite, finite_sql, in_universe, quote
+from panelbeta.operators.panel import complete_condition, country_condition, country_rows, inverse_variance_weight, universe_rows
 
 
 def _month(date: str | Column) -> Column:
     return F.year(date) * 12 + F.month(date)
 
 
-def known_exposures(panel: DataFrame, factors: Sequence[str] = spec.FACTORS) -> DataFrame:
-    """Per security and date, the latest finite exposure up to then: a struct of ``date`` and ``value`` per factor.
+def with_known_exposures(panel: DataFrame, factors: Sequence[str] = spec.FACTORS) -> DataFrame:
+    """``panel`` with a column ``known_<factor>``: the security's latest finite exposure up to the row's date.
 
-    Within a date the latest delivery wins, then the greatest value. Rows are first reduced
-    to one for each date, so a security that is delivered very often costs no more than others.
+    Each is a struct of ``date``, ``delivered_at`` and ``value``. Within a date the latest delivery
+    wins, then the greatest value. Rows are shuffled and sorted once, before the structs make them wide.
     """
-    best = [F.expr(f"max(CASE WHEN {finite_sql(f)} THEN struct(delivered_at, `{f}` AS value) END).value").alias(f) for f in factors]
-    daily = panel.groupBy("security_id", "date").agg(*best)
-    upto = Window.partitionBy("security_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    latest = [F.max(F.when(F.col(f).isNotNull(), F.struct("date", F.col(f).alias("value")))).over(upto).alias(f"known_{f}") for f in factors]
-    return daily.select("security_id", "date", *latest)
+    upto = Window.partitionBy("security_id").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = [F.expr(f"CASE WHEN {finite_sql(f)} THEN struct(date, delivered_at, {quote(f)} AS value) END") for f in factors]
+    ordered = panel.repartition("security_id").sortWithinPartitions("security_id", "date")
+    return ordered.select("*", *[F.max(k).over(upto).alias(f"known_{f}") for k, f in zip(known, factors)])
 
 
 def gap_filled_sample(
@@ -45,10 +44,10 @@ def gap_filled_sample(
     own = F.array(*[F.col(f).cast("double") for f in factors])
     whole = usable.where(complete).select(*plain, spec.WEIGHT, F.lit(0).alias("n_filled"), own.alias("exposures"))
 
-    gaps = usable.where(~complete & F.col("date").isNotNull())
-    dated = panel.where("date is not null").select("security_id", "date", "delivered_at", *factors)
-    known = known_exposures(dated.join(gaps.select("security_id").distinct(), "security_id", "left_semi"), factors)
-    both = gaps.join(known, ["security_id", "date"])
+    gap = F.coalesce(country_condition(country) & in_universe() & complete_condition(()) & ~complete, F.lit(False))
+    dated = panel.where("date is not null").select(*plain, *factors, gap.alias("_gap"))
+    searched = dated.join(dated.where("_gap").select("security_id").distinct(), "security_id", "left_semi")
+    both = with_known_exposures(searched, factors).where("_gap").withColumn(spec.WEIGHT, inverse_variance_weight(spec.RISK))
 
     def filled(f: str) -> Column:
         recent = _month("date") - _month(F.col(f"known_{f}")["date"]) <= months

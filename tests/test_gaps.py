@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from panelbeta import spec
+from panelbeta.operators.gaps import gap_filled_sample
 from panelbeta.plans import ingest
 
 FACTORS = list(spec.FACTORS)
@@ -39,3 +40,10 @@ def test_gap_filled(spark, data_dir, tmp_path, months):
     assert gained == wanted[wanted.n_filled > 0].groupby("date").size().to_dict() and gained
     whole = ingest.prepare_regression_panel(spark, folder)
     assert rows.where("n_filled = 0").count() == whole.count()
+
+
+def test_exposures_are_shuffled_once(spark, small_dir, capsys):
+    gap_filled_sample(spark.read.parquet(f"{small_dir}/exposure_panel.parquet")).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    # One for the securities with gaps, one for the rows of these.
+    assert len(shuffles) == 2
