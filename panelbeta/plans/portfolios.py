@@ -51,12 +51,12 @@ def run_factor_portfolios(spark: SparkSession, tables_dir: str, out_dir: str) ->
     sample = _dated_sample(spark, tables_dir)
     state = reg.fit_state(sample, [spec.DATE]).checkpoint()
     inverses = cut_lineage(reg.normal_inverses(state))
-    inputs = [*spec.FACTORS, spec.WEIGHT]
-    held = apply_by_date(
-        sample, inverses, inputs, ["security_id", "date"], T.StructField("h", VECTOR), lambda x, m: x[:, -1:] * (x[:, :-1] @ m)
-    )
-    sums = [F.sum(F.col("h")[i]).alias(f) for i, f in enumerate(spec.FACTORS)]
-    write_table(held.groupBy("date", "security_id").agg(*sums), f"{out_dir}/holdings")
+    # Holdings are linear in the exposures. Sums of these are mostly zeros, so they take much less to shuffle.
+    sums = [F.sum(F.col(spec.WEIGHT) * F.col(f)).alias(f) for f in spec.FACTORS]
+    summed = sample.groupBy("date", "security_id").agg(*sums)
+    held = apply_by_date(summed, inverses, spec.FACTORS, ["date", "security_id"], T.StructField("h", VECTOR), lambda x, m: x @ m)
+    each = [F.col("h")[i].alias(f) for i, f in enumerate(spec.FACTORS)]
+    write_table(held.select("date", "security_id", *each), f"{out_dir}/holdings")
     holdings = read_parquet(spark, f"{out_dir}/holdings")
 
     # One row per date: a single task can order them.
