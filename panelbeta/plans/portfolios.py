return_forecast_backtest: read the panel once for exposures and returns

Symptom: The job read the panel seven times, 14.3 million rows for a panel of 1.65 million.
Evidence: Exposures and returns were each counted, checked for frequent keys and reduced to their latest delivery, although they stand in the same rows.
Fix: One pass reduces both. Forecasts are computed where the exposures of a security's month are, and only the short rows of forecasts and returns are stored and joined.
Effect: at 1 GB of input CPU 1367 -> 1190 s, shuffle 3.22 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 3.32 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 419 -> 353 MB; at 6 GB of input CPU 5985 -> 4677 s, shuffle 19.50 -> 20.28 GB, spill 0.00 -> 0.00 GB, read 33.67 -> 20.00 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1669 -> 1185 s, shuffle 2.95 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 4.78 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 417 -> 348 MB.

@@ -189,12 +189,17 @@ def run_return_forecasts(spark: SparkSession, tables_dir: str, out_dir: str) ->
     sample = _dated_sample(spark, tables_dir)
     premiums = cut_lineage(trailing_premiums(multivariate_solution(sample)))
     month = F.year("date") * 12 + F.month("date")
-    levels = latest_averages(sample, spec.FACTORS).withColumn("month", month)
-    last = levels.groupBy("security_id", "month").agg(F.max_by(F.struct(*spec.FACTORS), "date").alias("x"))
-    known = last.select("security_id", (F.col("month") + 1).alias("month"), "x.*")
-    pairs = known.join(premiums.withColumn("month", month), "month")
-    forecasts = pairs.select("security_id", "date", reg.dot_product(spec.FACTORS, "premium").alias("forecast"))
-    returns = latest_averages(sample, ["ret"])
+    # Exposures and returns come from the same rows, so these are read and reduced once for both.
+    levels = latest_averages(sample, [spec.TARGET, *spec.FACTORS]).withColumn("month", month)
+    newest = F.col("date") == F.max("date").over(Window.partitionBy("security_id", "month"))
+    coming = premiums.select(F.col("date").alias("next_date"), (month - 1).alias("_month"), "premium")
+    # One row per date of the panel, however many securities it has.
+    paired = levels.withColumn("newest", newest).join(F.broadcast(coming), F.col("newest") & (F.col("month") == F.col("_month")), "left")
+    forecast = reg.dot_product(spec.FACTORS, "premium").alias("forecast")
+    paired = cut_lineage(paired.select("security_id", "date", spec.TARGET, "next_date", forecast))
+    forecasts = paired.where("next_date is not null").select("security_id", F.col("next_date").alias("date"), "forecast")
+    # A row stands here once for each date of the next month.
+    returns = paired.select("security_id", "date", spec.TARGET).dropDuplicates(["security_id", "date"])
     write_table(forecasts.join(returns, ["security_id", "date"], "left"), f"{out_dir}/forecasts")
 
     stored = read_parquet(spark, f"{out_dir}/forecasts")

@@ -102,8 +102,12 @@ def test_risk_of_own_holdings(spark, folder, months, levels, tmp_path):
     assert [tuple(r) for r in unmatched.collect()] == [("mine", date, -1, 1.0)]
 
 
-def test_forecasts(spark, folder, months, levels, tmp_path):
+def test_forecasts(spark, folder, months, levels, tmp_path, monkeypatch):
+    reduced, reduce = [], portfolios.latest_averages
+    monkeypatch.setattr(portfolios, "latest_averages", lambda rows, values: reduced.append(values) or reduce(rows, values))
     forecasts, report = portfolios.run_return_forecasts(spark, folder, str(tmp_path))
+    # One pass over the panel gives both exposures and returns.
+    assert reduced == [["ret", *FACTORS]]
     dates = list(months)
     betas = np.array([change @ own.ret for own, change in months.values()])
     coming = (pd.Timestamp(dates[-1]) + pd.offsets.MonthEnd(1)).date()
